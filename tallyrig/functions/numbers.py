@@ -7,9 +7,10 @@ Two cell kinds exist in the exports:
 * decimal cells: after trimming surrounding white space, a signed decimal number with an
   optional fraction and exponent (``1.2E3``), or ``NaN`` / ``Infinity``.
 
-An empty (null) cell is invalid for both kinds. The helpers never raise: validity is a
-boolean column and the value is null when the cell is invalid, so callers decide whether
-to quarantine the record or to fail the job.
+An empty (null) cell is invalid for both kinds. Each conversion is one anchored regular
+expression guarding one built-in cast, so the value is null exactly when the cell is
+invalid and the expression stays small enough for whole-stage code generation. Nothing
+raises: callers decide whether to quarantine the record or to fail the job.
 """
 
 from __future__ import annotations
@@ -20,60 +21,42 @@ from pyspark.sql import functions as F
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 
-# sign, leading zeros, significant digits of an integer cell
-_INT_CELL = r"^([+-]?)0*([0-9]+)\z"
-# a decimal cell once surrounding white space is removed
-_DECIMAL_CELL = r"^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)\z"
-_EDGE_SPACE = r"^\s+|\s+\z"
+# an integer cell: sign and ASCII digits only
+INT_CELL = r"^[+-]?[0-9]+\z"
+# a decimal cell, with the white space that may surround it
+DECIMAL_CELL = r"^\s*[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)\s*\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _int_wide(c: Column | str) -> Column:
-    """The integer value of a well-formed cell as a bigint, null when malformed or too long."""
+def int_cell_value(c: Column | str) -> Column:
+    """The cell as ``int``; null when it is not sign-and-digits or falls outside 32 bits.
+
+    The cast reads any number of leading zeros and returns null on overflow.
+    """
     c = _col(c)
-    sign = F.regexp_extract(c, _INT_CELL, 1)
-    digits = F.regexp_extract(c, _INT_CELL, 2)
-    text = F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), digits)
-    return F.when((F.length(digits) >= 1) & (F.length(digits) <= 10), text.try_cast("bigint"))
+    return F.when(c.rlike(INT_CELL), c.try_cast("int"))
 
 
 def int_cell_valid(c: Column | str) -> Column:
-    """True when the cell is a 32-bit integer written as sign and digits; never null."""
-    wide = _int_wide(c)
-    return F.coalesce(wide.between(INT32_MIN, INT32_MAX), F.lit(False))
+    """True when the cell is a valid 32-bit integer cell; never null."""
+    return int_cell_value(c).isNotNull()
 
 
-def int_cell_value(c: Column | str) -> Column:
-    """The cell as ``int``; null when the cell is invalid."""
-    wide = _int_wide(c)
-    return F.when(wide.between(INT32_MIN, INT32_MAX), wide.cast("int"))
-
+def decimal_cell_value(c: Column | str) -> Column:
+    """The cell as ``double`` (padding ignored, ``1.2E3`` is 1200.0, NaN kept); null when invalid.
 
-def trim_space(c: Column | str) -> Column:
-    """Removes leading and trailing white space (space, tab, line breaks, form feed)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    The cast trims white space and reads ``NaN`` and signed ``Infinity`` itself.
+    """
+    c = _col(c)
+    return F.when(c.rlike(DECIMAL_CELL), c.try_cast("double"))
 
 
 def decimal_cell_valid(c: Column | str) -> Column:
-    """True when the trimmed cell is a decimal number, NaN or Infinity; never null."""
-    return F.coalesce(trim_space(c).rlike(_DECIMAL_CELL), F.lit(False))
-
-
-def decimal_cell_value(c: Column | str) -> Column:
-    """The cell as ``double`` (padding ignored, ``1.2E3`` is 1200.0); null when invalid."""
-    t = trim_space(c)
-    magnitude = F.regexp_replace(t, r"^[+-]", "")
-    negative = t.startswith("-")
-    value = (
-        F.when(magnitude == "NaN", F.lit(float("nan")))
-        .when((magnitude == "Infinity") & negative, F.lit(float("-inf")))
-        .when(magnitude == "Infinity", F.lit(float("inf")))
-        .otherwise(t.try_cast("double"))
-    )
-    return F.when(t.rlike(_DECIMAL_CELL), value)
+    """True when the cell is a valid decimal cell; never null."""
+    return decimal_cell_value(c).isNotNull()
 
 
 def money(value: Column | str, precision: int = 15, scale: int = 4) -> Column:
