@@ -21,7 +21,8 @@ def run_nearby_properties(spark: SparkSession, landing: str, output: str, quaran
     """Appends nearby different-street pairs to ``output``; invalid records go to ``quarantine``."""
     left = estate.estate_typed(arrivals(spark, landing, ESTATE_RECORDS))
     right = estate.estate_typed(arrivals(spark, landing, ESTATE_RECORDS))
-    pairs = radius_pairs(left, right, radius_km, columns=estate.PROPERTY_COLUMNS, broadcast_right=False)
+    pairs = radius_pairs(left, right, radius_km, columns=estate.PROPERTY_COLUMNS, broadcast_right=False,
+                         hot_cell_rows=None)
     rejects = estate.estate_rejects(arrivals(spark, landing, ESTATE_RECORDS))
     q1 = appended(pairs, output, f"{checkpoint}/pairs", available_now)
     q2 = appended(rejects, quarantine, f"{checkpoint}/quarantine", available_now)

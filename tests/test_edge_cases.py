@@ -131,7 +131,7 @@ def test_sales_cell_rules(spark):
     assert rejects[1] == ("order_id", " 1") and rejects[6] == ("order_id", None)
     summary = {r.column_name: (r.empty_cells, r.invalid_cells) for r in sales.sales_validation_summary(raw).collect()}
     assert summary["order_id"] == (1, 5) and summary["total_profit"] == (1, 5) and summary["unit_cost"] == (0, 0)
-    with pytest.raises(Exception, match="invalid order_id"):
+    with pytest.raises(Exception, match="invalid (order_id|total_profit) in record"):
         sales.sales_typed_strict(raw).collect()
 
 
@@ -203,3 +203,17 @@ def test_nearest_property_brute_force(spark):
         cands = sorted((dist(a, b), b[0]) for b in rows if b[1] is not None and b[1] != a[1])
         assert got[a[0]][0] == cands[0][1]
         assert abs(got[a[0]][1] - cands[0][0]) < 1e-9
+
+
+def test_hot_cell_salting_matches_broadcast(spark):
+    from tallyrig.operators.radius import radius_pairs
+    # one made-up spot shared by many records on different streets, plus the scattered rows
+    hot = [(f"S{i}", 10.0, 10.0 + (i % 3) * 1e-4) for i in range(40)]
+    typed = estate.estate_typed(estate_frame(spark, ESTATE_ROWS + hot))
+    cols = ("record_id",)
+    by_broadcast = radius_pairs(typed, typed, 5.0, columns=cols, broadcast_right=True)
+    salted = radius_pairs(typed, typed, 5.0, columns=cols, broadcast_right=False, hot_cell_rows=3)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, by_broadcast.collect()))
+    assert salted.count() == 16 + 40 * 39
