@@ -336,3 +336,35 @@ BY_QUERY = {
     "nearby_pair_counts_by_city": NEARBY_PAIR_COUNTS_BY_CITY,
     "nearby_pair_counts_by_radius": NEARBY_PAIR_COUNTS_BY_RADIUS,
 }
+
+_SALES_CELLS = ("region", "country", "item_type", "sales_channel", "order_priority", "order_date", "order_id",
+                "ship_date", "units_sold", "unit_price", "unit_cost", "total_revenue", "total_cost", "total_profit")
+
+DUPLICATE_SALES_RECORDS = f"""WITH g AS (
+  SELECT {', '.join(_SALES_CELLS)}, min(record_id) AS first_record_id, count(*) AS copies
+  FROM sales_records GROUP BY ALL HAVING count(*) > 1
+)
+SELECT s.record_id, g.first_record_id, g.copies
+FROM sales_records s JOIN g ON {' AND '.join(f's.{c} IS NOT DISTINCT FROM g.{c}' for c in _SALES_CELLS)}
+WHERE s.record_id <> g.first_record_id"""
+
+MONTHLY_PROFIT_BY_REGION = f"""SELECT region,
+       CAST(date_trunc('month', try_strptime(order_date, '%m/%d/%Y')) AS DATE) AS month,
+       count(*) AS sales_count, CAST(sum(total_profit) AS DECIMAL(25,4)) AS total_profit
+FROM ({SALES_TYPED}) GROUP BY 1, 2"""
+
+BY_QUERY["duplicate_sales_records"] = DUPLICATE_SALES_RECORDS
+BY_QUERY["monthly_profit_by_region"] = MONTHLY_PROFIT_BY_REGION
+
+_ESTATE_CELLS = ("street", "city", "zip", "state", "beds", "baths", "sq__ft", "type", "sale_date", "price",
+                 "latitude", "longitude")
+
+DUPLICATE_ESTATE_RECORDS = f"""WITH g AS (
+  SELECT {', '.join(_ESTATE_CELLS)}, min(record_id) AS first_record_id, count(*) AS copies
+  FROM estate_records GROUP BY ALL HAVING count(*) > 1
+)
+SELECT s.record_id, g.first_record_id, g.copies
+FROM estate_records s JOIN g ON {' AND '.join(f's.{c} IS NOT DISTINCT FROM g.{c}' for c in _ESTATE_CELLS)}
+WHERE s.record_id <> g.first_record_id"""
+
+BY_QUERY["duplicate_estate_records"] = DUPLICATE_ESTATE_RECORDS

@@ -80,3 +80,11 @@ def property_neighborhood_components(spark, folder, radius_km: float = 5.0):
         F.col("record_id").alias("a"), F.col("record_id_2").alias("b")
     )
     return components.components(typed.select("record_id"), edges)
+
+
+def duplicate_estate_records(spark, folder):
+    """Property records that repeat an earlier record's twelve cells under a new record_id."""
+    from tallyrig.operators.sales import duplicate_records
+    from tallyrig.sources.tables import ESTATE_CELLS
+
+    return duplicate_records(_raw(spark, folder), ESTATE_CELLS)

@@ -90,3 +90,15 @@ def approx_profit_quantiles_by_region(spark, folder):
 
 def approx_distinct_orders_by_country(spark, folder):
     return sales.approx_distinct_orders_by_country(_typed(spark, folder))
+
+
+def duplicate_sales_records(spark, folder):
+    """Records that repeat an earlier record's fourteen cells under a new record_id."""
+    from tallyrig.sources.tables import SALES_CELLS
+
+    return sales.duplicate_records(_raw(spark, folder), SALES_CELLS)
+
+
+def monthly_profit_by_region(spark, folder):
+    """Report B by order month: sales count and total profit per region and month."""
+    return sales.monthly_profit_by_region(_typed(spark, folder))
