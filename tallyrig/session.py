@@ -24,6 +24,9 @@ def build_session(app_name: str = "tallyrig", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # streaming state (running counts, every property seen) lives in RocksDB, off the heap
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     return builder.getOrCreate()
 

@@ -21,7 +21,8 @@ def stop_frame(spark, body, list_id=1):
     return spark.createDataFrame([(list_id, "test", body)], SCHEMAS["stop_lists"])
 
 
-# entries with capitals, a leading space and an apostrophe can never match a token
+# made-up stop list and lines for the test; entries with capitals, a leading space and an
+# apostrophe can never match a token
 STOP_BODY = "the,and,of,i,say,we,s,t,The,won't, go,,"
 LINES = ["The king's crown, the KING!", "I'll say: we won't go", "café_42 route-42",
          "\N{KELVIN SIGN}ing", "", "the and of", None]
@@ -56,6 +57,7 @@ def point_frame(spark, lines):
     return spark.createDataFrame([(i + 1, "p.txt", s) for i, s in enumerate(lines)], SCHEMAS["point_lines"])
 
 
+# made-up point lines, the second set deliberately malformed
 GOOD_POINTS = ["1 2", "  2   1 ", "+3 0 junk", "-4 4", "0 0", "2147483647 1"]
 BAD_POINTS = {"": "fields", "7": "fields", "1\t2": "fields", "1 2\t": "number", "1.5 2": "number",
               "1,2": "fields", "2147483648 0": "number", "−1 2": "number"}
@@ -135,6 +137,7 @@ def test_sales_cell_rules(spark):
         sales.sales_typed_strict(raw).collect()
 
 
+# made-up homes: copies, a null street, the date line and the pole
 ESTATE_ROWS = [("A", 0, 0), ("A", 0, 0), ("B", 0, 0), ("C", 0, 0.04), ("D", 0, 0.05), (None, 0, 0),
                ("E", 0, 179.99), ("F", 0, -179.99), ("G", 89.99, 0), ("H", 89.99, 180)]
 
