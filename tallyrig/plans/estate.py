@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyrig.operators import components, estate, properties
+from tallyrig.operators import estate, properties
 from tallyrig.sources import tables
 
 
@@ -74,12 +73,7 @@ def approx_nearby_pair_count(spark, folder):
 
 
 def property_neighborhood_components(spark, folder, radius_km: float = 5.0):
-    typed = _typed(spark, folder)
-    pairs = properties.radius_pairs(typed, typed, radius_km, columns=("record_id",))
-    edges = pairs.where(F.col("record_id") > F.col("record_id_2")).select(
-        F.col("record_id").alias("a"), F.col("record_id_2").alias("b")
-    )
-    return components.components(typed.select("record_id"), edges)
+    return properties.neighbourhoods(_typed(spark, folder), radius_km)
 
 
 def duplicate_estate_records(spark, folder):

@@ -1,5 +1,6 @@
 """Neighbourhood components against a union-find over the same pairs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyrig.operators.components import components
@@ -36,8 +37,9 @@ def test_long_chain_and_stars(spark):
     assert {r.record_id: (r.component_id, r.component_size) for r in got} == union_find(nodes, edges)
 
 
-def test_property_components(spark):
-    base = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_property_components(spark, folder):
+    base = data_dir(folder)
     got = {r.record_id: (r.component_id, r.component_size)
            for r in estate.property_neighborhood_components(spark, base).collect()}
     pairs = estate.nearby_properties(spark, base).select("record_id", "record_id_2").collect()

@@ -220,3 +220,16 @@ def test_hot_cell_salting_matches_broadcast(spark):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, by_broadcast.collect()))
     assert salted.count() == 16 + 40 * 39
+
+
+def test_neighbourhoods_match_record_graph(spark):
+    from tests.test_components import union_find
+    # made-up homes: same-street copies alone, same-street spots joined only through a third home,
+    # and a spot with two streets
+    extra = [("Q", 20, 20), ("Q", 20, 20), ("R", 30, 30), ("R", 30, 30.01), ("R", 30, 30.02), ("S", 30, 30.01),
+             ("T", 40, 40), ("U", 40, 40), ("V", 50, 50), ("V", 50, 50.001)]
+    typed = estate.estate_typed(estate_frame(spark, ESTATE_ROWS + extra))
+    got = {r.record_id: (r.component_id, r.component_size) for r in properties.neighbourhoods(typed).collect()}
+    nodes = [r.record_id for r in typed.select("record_id").collect()]
+    pairs = [(r.record_id, r.record_id_2) for r in properties.nearby_properties(typed).collect()]
+    assert got == union_find(nodes, pairs)
