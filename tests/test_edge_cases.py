@@ -188,10 +188,17 @@ def test_distance_keeps_null_and_nan(spark):
     assert got[0] is None and got[1] != got[1]
 
 
-def test_nearest_property_brute_force(spark):
-    typed = estate.estate_typed(estate_frame(spark, ESTATE_ROWS))
+# made-up homes: a spot shared by four streets and copies, a lone street far away, ties
+NEAREST_EXTRA = [("K", 10, 10), ("L", 10, 10), ("M", 10, 10), ("K", 10, 10), ("N", 10, 10.5),
+                 ("P", -60, 100), ("P", -60, 100.001), ("W", 30, -40), ("X", 30, -40.1), ("Y", 30, -39.9)]
+
+
+@pytest.mark.parametrize("extra", [[], NEAREST_EXTRA])
+def test_nearest_property_brute_force(spark, extra):
+    rows_in = ESTATE_ROWS + extra
+    typed = estate.estate_typed(estate_frame(spark, rows_in))
     got = {r.record_id: (r.record_id_2, r.distance_km) for r in properties.nearest_property(typed).collect()}
-    rows = [(i + 1, s, lat, lon) for i, (s, lat, lon) in enumerate(ESTATE_ROWS)]
+    rows = [(i + 1, s, lat, lon) for i, (s, lat, lon) in enumerate(rows_in)]
     import math
 
     def dist(a, b):
@@ -204,7 +211,7 @@ def test_nearest_property_brute_force(spark):
             assert a[0] not in got
             continue
         cands = sorted((dist(a, b), b[0]) for b in rows if b[1] is not None and b[1] != a[1])
-        assert got[a[0]][0] == cands[0][1]
+        assert got[a[0]][0] == cands[0][1], (a, got[a[0]], cands[:2])
         assert abs(got[a[0]][1] - cands[0][0]) < 1e-9
 
 
