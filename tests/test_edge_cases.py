@@ -240,3 +240,29 @@ def test_neighbourhoods_match_record_graph(spark):
     nodes = [r.record_id for r in typed.select("record_id").collect()]
     pairs = [(r.record_id, r.record_id_2) for r in properties.nearby_properties(typed).collect()]
     assert got == union_find(nodes, pairs)
+
+
+def test_site_counts_match_record_pairs(spark):
+    from pyspark.sql import functions as F
+    # made-up hot spot: many streets and copies at one place, plus the rows above
+    hot = [(f"H{i % 12}", 45.0, 7.0) for i in range(36)] + [("H0", 45.0, 7.01), ("Z", 45.0, 7.02)]
+    typed = estate.estate_typed(estate_frame(spark, ESTATE_ROWS + NEAREST_EXTRA + hot))
+    pairs = properties.nearby_properties(typed, 10.0)
+    near5 = pairs.where("distance_km < 5")
+    assert properties.property_pair_counts(typed).first().nearby_pair_count == near5.count()
+    by_radius = {r.radius_km: r.pairs for r in properties.pair_counts_by_radius(typed).collect()}
+    for r in (0.5, 1.0, 2.0, 5.0, 10.0):
+        assert by_radius[r] == pairs.where(F.col("distance_km") < r).count()
+    want = {r.record_id: (r.n, r.p, r.d) for r in near5.groupBy("record_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("price_2").cast("double")).alias("p"),
+        F.min("distance_km").alias("d")).collect()}
+    for r in properties.nearby_summary(typed).collect():
+        if r.record_id in want:
+            n, p, d = want[r.record_id]
+            assert (r.nearby_count, r.min_distance_km) == (n, d) and abs(r.avg_price_nearby - p) < 1e-6
+        else:
+            assert (r.nearby_count, r.avg_price_nearby, r.min_distance_km) == (0, None, None)
+    city = {r.city: (r.pairs, r.records) for r in properties.pair_counts_by_city(typed).collect()}
+    want_city = {r.city: (r.pairs, r.records) for r in near5.groupBy("city").agg(
+        F.count(F.lit(1)).alias("pairs"), F.countDistinct("record_id").alias("records")).collect()}
+    assert city == want_city
