@@ -21,9 +21,13 @@ def _col(c: Column | str) -> Column:
 
 
 def tokens(line: Column | str) -> Column:
-    """The non-empty tokens of a line, in order, as ``array<string>``; null for a null line."""
+    """The non-empty tokens of a line, in order, as ``array<string>``; null for a null line.
+
+    ``array_remove`` drops the empty strings that leading separators leave; unlike a lambda
+    filter it runs in generated code.
+    """
     spaced = F.lower(F.regexp_replace(_col(line), _SEPARATORS, " "))
-    return F.filter(F.split(spaced, " "), lambda t: t != "")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def token_count(line: Column | str) -> Column:

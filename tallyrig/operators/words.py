@@ -75,20 +75,17 @@ def word_counts_by_load_day(text_lines: DataFrame, lookup: DataFrame) -> DataFra
 def word_line_frequency(text_lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per non-stop word: lines containing it and total occurrences.
 
-    Each line contributes its tokens (one occurrence each) and its distinct tokens (one line
-    each) in a single explode, so one aggregation with map-side combine yields both numbers
-    without grouping by line first.
+    Occurrences come from every token, lines from each line's distinct tokens
+    (``array_distinct`` inside the row, so no grouping by line). Both aggregates are hash
+    partitioned by word, so joining them adds no shuffle.
     """
     toks = tokens("line")
-    tagged = F.concat(
-        F.transform(toks, lambda t: F.struct(t.alias("word"), F.lit(1).alias("occ"), F.lit(0).alias("ln"))),
-        F.transform(F.array_distinct(toks), lambda t: F.struct(t.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("ln"))),
-    )
-    rows = text_lines.select(F.explode(tagged).alias("t")).select("t.word", "t.occ", "t.ln")
-    grouped = rows.groupBy("word").agg(
-        F.sum("ln").cast("bigint").alias("lines"), F.sum("occ").cast("bigint").alias("occurrences")
-    )
-    return drop_stop_words(grouped, lookup)
+    occurrences = text_lines.select(F.explode(toks).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("occurrences"))
+    lines = text_lines.select(F.explode(F.array_distinct(toks)).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("lines"))
+    both = lines.join(occurrences, "word")
+    return drop_stop_words(both, lookup).select("word", "lines", "occurrences")
 
 
 def stop_word_counts(text_lines: DataFrame, lookup: DataFrame) -> DataFrame:
