@@ -1,7 +1,6 @@
 """Neighbourhood components against a union-find over the same pairs."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyrig.operators.components import components
 from tallyrig.plans import estate
@@ -45,4 +44,3 @@ def test_property_components(spark, folder):
     pairs = estate.nearby_properties(spark, base).select("record_id", "record_id_2").collect()
     nodes = [r.record_id for r in estate.estate_typed(spark, base).select("record_id").collect()]
     assert got == union_find(nodes, [tuple(p) for p in pairs])
-    assert F is not None
