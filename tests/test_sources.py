@@ -64,3 +64,16 @@ def test_ordered_text_keeps_order_across_files(spark, tmp_path):
     got = [r.value for r in sinks.read_ordered_text(spark, out).collect()]
     want = [f"({r.k},{r['count']})" for r in df.orderBy("count", "k").collect()]
     assert got == want
+
+
+def test_file_based_jobs(spark, tmp_path):
+    from tallyrig.plans import estate as estate_plans
+    from tallyrig.plans import exports
+    from tallyrig.plans import sales as sales_plans
+    csv = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    tables.sales_records(spark, BASE).select(*tables.SALES_CELLS).write.options(**csv).csv(str(tmp_path / "s"))
+    tables.estate_records(spark, BASE).select(*tables.ESTATE_CELLS).write.options(**csv).csv(str(tmp_path / "e"))
+    got = exports.profit_by_region_from_csv(spark, str(tmp_path / "s"))
+    assert got.exceptAll(sales_plans.profit_by_region(spark, BASE)).count() == 0
+    counts = exports.property_pair_counts_from_csv(spark, str(tmp_path / "e")).first()
+    assert tuple(counts) == tuple(estate_plans.property_pair_counts(spark, BASE).first())
