@@ -32,14 +32,6 @@ class RecordType:
         return F.col(name)
 
 
-def converted(raw: DataFrame, kind: RecordType) -> DataFrame:
-    """Every record with numeric cells converted (null where invalid) and a ``_bad`` column
-    naming the first invalid cell in check order, null for valid records."""
-    values = [kind.convert(c).alias(c) for c in kind.columns]
-    bad = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in kind.check_order])
-    return raw.select(*values).select("*", bad.alias("_bad"))
-
-
 def typed(raw: DataFrame, kind: RecordType) -> DataFrame:
     """The valid records, converted."""
     values = [kind.convert(c).alias(c) for c in kind.columns]

@@ -11,8 +11,11 @@ from tallyrig.streaming.common import appended, arrivals, current_table, finish
 
 def run_point_sum_histogram(spark: SparkSession, landing: str, output: str, quarantine: str, checkpoint: str,
                             available_now: bool = True) -> None:
-    """Histogram of valid lines in ``output``; invalid lines with their reason in ``quarantine``."""
-    lines = arrivals(spark, landing, POINT_LINES)
+    """Histogram of valid lines in ``output``; invalid lines with their reason in ``quarantine``.
+
+    Point files are taken one per micro-batch, in arrival order.
+    """
+    lines = arrivals(spark, landing, POINT_LINES, max_files_per_trigger=1)
     hist = points.valid_sum_histogram(lines)
     rejects = points.point_line_rejects(lines)
     q1 = current_table(hist, output, f"{checkpoint}/histogram", available_now)
