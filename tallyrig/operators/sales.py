@@ -157,29 +157,6 @@ def approx_distinct_orders_by_country(sales: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
-def duplicate_records(raw: DataFrame, cells: tuple[str, ...]) -> DataFrame:
-    """Records repeating the cells of an earlier record under a new id.
-
-    One row per record that is not the first of its group of identical cells: ``record_id``,
-    ``first_record_id`` (smallest id in the group) and ``copies`` (records in the group).
-    Groups are found by an aggregation (combined map-side, so a group holding a large share of
-    the rows is never gathered in one task) and joined back with null-safe equality on the
-    cells; adaptive execution splits a skewed group in that join.
-    """
-    groups = raw.groupBy(*cells).agg(
-        F.min("record_id").alias("first_record_id"), F.count(F.lit(1)).alias("copies")
-    ).where(F.col("copies") > 1)
-    g = groups.select(*[F.col(c).alias(f"_g_{c}") for c in cells], "first_record_id", "copies")
-    cond = None
-    for c in cells:
-        eq = raw[c].eqNullSafe(g[f"_g_{c}"])
-        cond = eq if cond is None else cond & eq
-    joined = raw.select("record_id", *cells).join(g, cond, "inner")
-    return joined.where(F.col("record_id") != F.col("first_record_id")).select(
-        "record_id", "first_record_id", "copies"
-    )
-
-
 def monthly_profit_by_region(sales: DataFrame) -> DataFrame:
     """Sales count and total profit per region and order month (``M/D/YYYY`` order dates).
 
