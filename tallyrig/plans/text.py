@@ -29,30 +29,36 @@ def word_count_text_output(spark: SparkSession, folder: str, out: str | None = N
 
 
 def stop_word_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct entries of every stop list, how often each is written, whether it can match a token."""
     return stopwords.stop_word_set(tables.stop_lists(spark, folder))
 
 
 def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept tokens of every line with their 1-based position among the line's tokens."""
     text, stop = _inputs(spark, folder)
     return words.positioned_tokens(text, stop)
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The k most frequent non-stop words, ranked, ties by word."""
     text, stop = _inputs(spark, folder)
     return words.top_k(words.word_counts(text, stop), "word", k)
 
 
 def word_count_by_work(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each non-stop word within each text work."""
     text, stop = _inputs(spark, folder)
     return words.word_counts_by(text, stop, "work_id").select("work_id", "word", "count")
 
 
 def word_line_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per non-stop word: lines containing it and total occurrences."""
     text, stop = _inputs(spark, folder)
     return words.word_line_frequency(text, stop)
 
 
 def vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, tokens, kept tokens and distinct kept words over all text."""
     text, stop = _inputs(spark, folder)
     return words.vocabulary_size(text, stop)
 
@@ -72,15 +78,18 @@ def approx_top_words(spark: SparkSession, folder: str, support: float = 0.001, e
 
 
 def word_count_by_load_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each non-stop word per UTC day on which its lines arrived."""
     text, stop = _inputs(spark, folder)
     return words.word_counts_by_load_day(text, stop).select("day", "word", "count")
 
 
 def stop_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens removed by each matchable entry of stop list 1, to audit the list."""
     text, stop = _inputs(spark, folder)
     return words.stop_word_counts(text, stop)
 
 
 def text_stats_by_work(spark: SparkSession, folder: str) -> DataFrame:
+    """Per work: lines, empty lines, tokens, kept tokens and distinct words."""
     text, stop = _inputs(spark, folder)
     return words.text_stats_by_work(text, stop)
