@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrig.operators import estate, properties
+from tallyrig.operators.radius import MAX_BROADCAST_PROPERTIES
 from tallyrig.sources import tables
 
 
@@ -16,6 +17,12 @@ def _typed(spark: SparkSession, folder: str) -> DataFrame:
     return estate.estate_typed(_raw(spark, folder))
 
 
+def _small(spark: SparkSession, folder: str) -> bool:
+    """Whether the property side may be broadcast: the raw table's row count, read from the
+    Parquet footers without scanning, bounds every typed, filtered or aggregated table."""
+    return _raw(spark, folder).count() <= MAX_BROADCAST_PROPERTIES
+
+
 def estate_typed(spark, folder):
     """Valid property records, typed; invalid ones are left out (see estate_rejects)."""
     return _typed(spark, folder)
@@ -43,7 +50,7 @@ def estate_preview(spark, folder, n: int = 20):
 
 def nearby_properties(spark, folder, radius_km: float = 5.0):
     """Ordered pairs of records on different streets closer than the radius, with the distance."""
-    return properties.nearby_properties(_typed(spark, folder), radius_km)
+    return properties.nearby_properties(_typed(spark, folder), radius_km, _small(spark, folder))
 
 
 def nearby_properties_preview(spark, folder, n: int = 20):
@@ -53,7 +60,7 @@ def nearby_properties_preview(spark, folder, n: int = 20):
 
 def property_pair_counts(spark, folder):
     """Valid records, ordered different-street pairs, and those under 5 km."""
-    return properties.property_pair_counts(_typed(spark, folder))
+    return properties.property_pair_counts(_typed(spark, folder), broadcast=_small(spark, folder))
 
 
 def haversine_distance(spark, folder, lat0: float = 40.0, lon0: float = -100.0):
@@ -63,32 +70,32 @@ def haversine_distance(spark, folder, lat0: float = 40.0, lon0: float = -100.0):
 
 def nearby_property_summary(spark, folder):
     """Per record: neighbours under 5 km on other streets, their mean price, the closest distance."""
-    return properties.nearby_summary(_typed(spark, folder))
+    return properties.nearby_summary(_typed(spark, folder), broadcast=_small(spark, folder))
 
 
 def nearest_property(spark, folder):
     """Per record with a street: the closest record on another street, at any distance."""
-    return properties.nearest_property(_typed(spark, folder))
+    return properties.nearest_property(_typed(spark, folder), broadcast=_small(spark, folder))
 
 
 def nearby_pair_counts_by_city(spark, folder):
     """Nearby pairs and distinct first records per city of the first record."""
-    return properties.pair_counts_by_city(_typed(spark, folder))
+    return properties.pair_counts_by_city(_typed(spark, folder), broadcast=_small(spark, folder))
 
 
 def nearby_pair_counts_by_radius(spark, folder):
     """Ordered different-street pairs under each of several radii."""
-    return properties.pair_counts_by_radius(_typed(spark, folder))
+    return properties.pair_counts_by_radius(_typed(spark, folder), broadcast=_small(spark, folder))
 
 
 def approx_nearby_pair_count(spark, folder):
     """The number of nearby pairs, counted without producing them."""
-    return properties.nearby_pair_estimate(_typed(spark, folder))
+    return properties.nearby_pair_estimate(_typed(spark, folder), broadcast=_small(spark, folder))
 
 
 def property_neighborhood_components(spark, folder, radius_km: float = 5.0):
     """Neighbourhoods: records linked by chains of nearby different-street pairs."""
-    return properties.neighbourhoods(_typed(spark, folder), radius_km)
+    return properties.neighbourhoods(_typed(spark, folder), radius_km, _small(spark, folder))
 
 
 def duplicate_estate_records(spark, folder):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrig.operators import estate, points, properties, sales, stopwords, words
+from tallyrig.operators.radius import MAX_BROADCAST_PROPERTIES
 from tallyrig.session import build_session, scratch_path
 from tallyrig.sources import sinks, tables
 
@@ -61,9 +62,14 @@ def estate_typed_job(spark: SparkSession, landing: str, output: str) -> None:
     _write(estate.estate_typed(raw), f"{output}/estate_typed")
 
 
+def _small_estate(spark: SparkSession, landing: str) -> bool:
+    """The raw property table's row count (from Parquet footers) bounds every table derived from it."""
+    return tables.estate_records(spark, landing).count() <= MAX_BROADCAST_PROPERTIES
+
+
 def nearby_properties_job(spark: SparkSession, landing: str, output: str, radius_km: float = 5.0) -> None:
     typed = estate.estate_typed(tables.estate_records(spark, landing))
-    _write(properties.nearby_properties(typed, radius_km), f"{output}/nearby_properties")
+    _write(properties.nearby_properties(typed, radius_km, _small_estate(spark, landing)), f"{output}/nearby_properties")
 
 
 def sales_report_job(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
@@ -101,8 +107,9 @@ def estate_report_job(spark: SparkSession, landing: str, output: str | None = No
     output = output or scratch_path(spark, "estate-report")
     estate_typed_job(spark, landing, output)
     typed = spark.read.parquet(f"{output}/estate_typed")
-    _write(properties.nearby_properties(typed), f"{output}/nearby_properties")
-    counts = properties.property_pair_counts(typed)
+    small = _small_estate(spark, landing)
+    _write(properties.nearby_properties(typed, broadcast=small), f"{output}/nearby_properties")
+    counts = properties.property_pair_counts(typed, broadcast=small)
     _write(counts, f"{output}/counts")
     return spark.read.parquet(f"{output}/counts")
 
