@@ -45,6 +45,9 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     ``edges`` has columns ``a`` and ``b`` (any direction, duplicates allowed).
     """
+    from tallyrig.session import checkpoint_root
+
+    checkpoint_root(edges.sparkSession)
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint()

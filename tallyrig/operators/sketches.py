@@ -43,6 +43,9 @@ def frequent_items(items: DataFrame, column: str, support: float, error: float)
     items. The summary is cut to at most ``1/error`` counters per task and materialised
     once with ``checkpoint()`` so that ``N`` and the result come from a single pass.
     """
+    from tallyrig.session import checkpoint_root
+
+    checkpoint_root(items.sparkSession)
     k = math.ceil(1.0 / error)
     partial = items.select(column).mapInPandas(_misra_gries(column, k), "item string, counter bigint")
     merged = partial.groupBy("item").agg(F.sum("counter").cast("bigint").alias("counter")).checkpoint()
