@@ -32,3 +32,12 @@ def test_counting_scans_prune_columns(spark):
     plan = physical(sales.profit_by_region(spark, BASE))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "item_type" not in scan and "ship_date" not in scan
+
+
+def test_no_query_pairs_everything(spark):
+    from tallyrig.plans import estate as e
+    for fn in (e.nearby_properties, e.property_pair_counts, e.nearby_property_summary, e.nearby_pair_counts_by_city,
+               e.nearby_pair_counts_by_radius, e.approx_nearby_pair_count, e.nearest_property,
+               e.property_neighborhood_components, e.nearby_properties_preview):
+        plan = physical(fn(spark, BASE))
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, fn.__name__
