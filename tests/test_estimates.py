@@ -80,3 +80,20 @@ def test_approx_distinct_orders_by_country(spark):
 def test_approx_nearby_pair_count(spark):
     exact = estate.property_pair_counts(spark, BASE).first().nearby_pair_count
     assert estate.approx_nearby_pair_count(spark, BASE).first().nearby_pairs_estimate == float(exact)
+
+
+def test_frequent_items_under_skew(spark):
+    from collections import Counter
+
+    from tallyrig.operators.sketches import frequent_items
+    # made-up tokens: one word is a third of all, the rest a long tail
+    words_list = ["hot"] * 3000 + [f"w{i % 400}" for i in range(3000)] + [f"t{i}" for i in range(3000)]
+    df = spark.createDataFrame([(w,) for w in words_list], "word string").repartition(12)
+    s, e = 0.01, 0.002
+    found, n = frequent_items(df, "word", s, e)
+    exact = Counter(words_list)
+    assert n == len(words_list)
+    got = {r.item: r.counter for r in found.collect()}
+    assert {w for w, c in exact.items() if c >= s * n} <= set(got)
+    for w, c in got.items():
+        assert exact[w] >= (s - e) * n and exact[w] - e * n <= c <= exact[w]
