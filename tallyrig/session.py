@@ -27,6 +27,8 @@ def build_session(app_name: str = "tallyrig", master: str | None = None) -> Spar
         # streaming state (running counts, every property seen) lives in RocksDB, off the heap
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        # each micro-batch checkpoints only the state it changed, not a full snapshot
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     return builder.getOrCreate()
 

@@ -60,3 +60,17 @@ def test_estate_report_job_and_cli(spark, tmp_path):
     counts = spark.read.parquet(f"{out}/counts").first()
     assert counts.nearby_pair_count == spark.read.parquet(f"{out}/nearby_properties").count()
     assert counts.row_count == spark.read.parquet(f"{out}/estate_typed").count()
+
+
+def test_streaming_job_from_the_command_line(spark, tmp_path):
+    landing = tmp_path / "landing"
+    # made-up point lines; "x y" is deliberately malformed
+    rows = [(1, "a.txt", "1 2"), (2, "a.txt", "2 1"), (3, "a.txt", "x y"), (4, "a.txt", "5 -5")]
+    spark.createDataFrame(rows, SCHEMAS["point_lines"]).write.parquet(str(landing))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    args = ["point_sum_histogram_streaming", "--input", str(landing), "--output", out, "--checkpoint", ck]
+    assert jobs.main(args) == 0
+    assert jobs.main(args) == 0  # a rerun with nothing new changes nothing
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/result").select("point_sum", "count").collect())
+    assert got == [(0, 1), (3, 2)]
+    assert [r.line_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == [3]
