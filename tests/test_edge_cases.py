@@ -266,3 +266,13 @@ def test_site_counts_match_record_pairs(spark):
     want_city = {r.city: (r.pairs, r.records) for r in near5.groupBy("city").agg(
         F.count(F.lit(1)).alias("pairs"), F.countDistinct("record_id").alias("records")).collect()}
     assert city == want_city
+
+
+def test_pruned_shuffle_join_matches_broadcast(spark):
+    from tallyrig.operators.radius import radius_pairs
+    typed = estate.estate_typed(estate_frame(spark, ESTATE_ROWS + NEAREST_EXTRA))
+    few = typed.where("record_id in (1, 4, 11, 19)")
+    cols = ("record_id",)
+    a = radius_pairs(few, typed, 50.0, columns=cols, broadcast_right=True).collect()
+    b = radius_pairs(few, typed, 50.0, columns=cols, broadcast_right=False, prune_right=True, hot_cell_rows=2).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b)) and len(a) > 0
