@@ -166,3 +166,16 @@ def monthly_profit_by_region(sales: DataFrame) -> DataFrame:
     return sales.groupBy("region", month.alias("month")).agg(
         F.count(F.lit(1)).alias("sales_count"), F.sum("total_profit").alias("total_profit")
     )
+
+
+def late_records(sales: DataFrame, days: int = 30) -> DataFrame:
+    """Records that arrived more than ``days`` days after their order date (``M/D/YYYY``).
+
+    Columns: ``record_id``, ``region``, ``country``, ``order_date`` and ``loaded_on`` as dates,
+    ``days_late``. Records whose order date cannot be read are not reported.
+    """
+    ordered = F.try_to_date(F.col("order_date"), "M/d/yyyy")
+    loaded = F.to_date("loaded_at")
+    dated = sales.select("record_id", "region", "country", ordered.alias("order_date"), loaded.alias("loaded_on"))
+    late = dated.select("*", F.datediff("loaded_on", "order_date").alias("days_late"))
+    return late.where(F.col("days_late") > days)

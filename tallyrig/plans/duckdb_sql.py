@@ -368,3 +368,12 @@ FROM estate_records s JOIN g ON {' AND '.join(f's.{c} IS NOT DISTINCT FROM g.{c}
 WHERE s.record_id <> g.first_record_id"""
 
 BY_QUERY["duplicate_estate_records"] = DUPLICATE_ESTATE_RECORDS
+
+LATE_SALES_RECORDS = f"""SELECT record_id, region, country, order_date, loaded_on,
+       CAST(date_diff('day', order_date, loaded_on) AS INTEGER) AS days_late
+FROM (SELECT record_id, region, country, CAST(try_strptime(order_date, '%m/%d/%Y') AS DATE) AS order_date,
+             CAST(loaded_at AS DATE) AS loaded_on
+      FROM ({SALES_TYPED}))
+WHERE date_diff('day', order_date, loaded_on) > 30"""
+
+BY_QUERY["late_sales_records"] = LATE_SALES_RECORDS

@@ -121,3 +121,8 @@ def duplicate_sales_records(spark, folder):
 def monthly_profit_by_region(spark, folder):
     """Report B by order month: sales count and total profit per region and month."""
     return sales.monthly_profit_by_region(_typed(spark, folder))
+
+
+def late_sales_records(spark, folder, days: int = 30):
+    """Valid records loaded more than 30 days after their order date, with the delay in days."""
+    return sales.late_records(_typed(spark, folder), days)
