@@ -2,7 +2,9 @@
 
 Run one with ``python -m tallyrig.plans.jobs <job> --input <landing folder> --output <folder>``
 (streaming jobs also take ``--checkpoint``). Each job writes Parquet tables; jobs that set
-invalid rows aside write them to ``<output>/quarantine``.
+invalid rows aside write them to ``<output>/quarantine``. A batch job refuses to write over an
+existing table. A streaming job owns its output folder: it rewrites its result table there
+after every micro-batch.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from tallyrig.sources import sinks, tables
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    """Writes a result table; an existing table at ``path`` is an error, never replaced."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def word_count_job(spark: SparkSession, landing: str, output: str) -> None:

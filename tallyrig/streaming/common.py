@@ -25,7 +25,11 @@ def _overwrite(path: str):
 
 
 def current_table(result: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Starts a complete-mode aggregation whose full result replaces ``output`` every batch."""
+    """Starts a complete-mode aggregation whose full result replaces ``output`` every batch.
+
+    ``output`` belongs to the stream, like its checkpoint: point it at a folder used for
+    nothing else.
+    """
     writer = (
         result.writeStream.outputMode("complete")
         .foreachBatch(_overwrite(output))
