@@ -276,3 +276,23 @@ def test_pruned_shuffle_join_matches_broadcast(spark):
     a = radius_pairs(few, typed, 50.0, columns=cols, broadcast_right=True).collect()
     b = radius_pairs(few, typed, 50.0, columns=cols, broadcast_right=False, prune_right=True, hot_cell_rows=2).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b)) and len(a) > 0
+
+
+def test_pairs_are_symmetric_and_pair_count_is_closed_form(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from tallyrig.plans import estate as estate_plans
+    from tests.conftest import data_dir
+    base = data_dir("sf0.01")
+    pairs = [(r.record_id, r.record_id_2, r.distance_km) for r in estate_plans.nearby_properties(spark, base).collect()]
+    forward = {(a, b): d for a, b, d in pairs}
+    assert all(forward.get((b, a)) == d for a, b, d in pairs)
+    typed = estate_plans.estate_typed(spark, base)
+    named = typed.where(F.col("street").isNotNull()).select("street").collect()
+    streets = [r.street for r in named]
+    k = Counter(streets)
+    closed = sum(k.values()) ** 2 - sum(v * v for v in k.values())
+    explicit = sum(v * (len(streets) - v) for v in k.values())
+    assert closed == explicit == estate_plans.property_pair_counts(spark, base).first().pair_count
