@@ -296,3 +296,15 @@ def test_pairs_are_symmetric_and_pair_count_is_closed_form(spark):
     closed = sum(k.values()) ** 2 - sum(v * v for v in k.values())
     explicit = sum(v * (len(streets) - v) for v in k.values())
     assert closed == explicit == estate_plans.property_pair_counts(spark, base).first().pair_count
+
+
+def test_strict_property_typing(spark):
+    clean = estate_frame(spark, ESTATE_ROWS)
+    assert estate.estate_typed_strict(clean).count() == len(ESTATE_ROWS)
+    # made-up record with a deliberately malformed price
+    bad = clean.unionByName(spark.createDataFrame(
+        [(99, "e.csv", TS, "Z", "X", "01234", "CA", "3", "2", "1000", "Land", "2024-01-01", "$250,000", "1", "1")],
+        SCHEMAS["estate_records"]))
+    with pytest.raises(Exception, match="invalid price in record 99"):
+        estate.estate_typed_strict(bad).collect()
+    assert [r.bad_column for r in estate.estate_rejects(bad).collect()] == ["price"]
