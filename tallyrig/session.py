@@ -34,9 +34,21 @@ def build_session(app_name: str = "tallyrig", master: str | None = None) -> Spar
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a local one only in local mode."""
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    """The shared checkpoint folder of the session, creating a local one only in local mode.
+
+    A session without a SparkContext on this side (Spark Connect) must name the folder in
+    ``spark.checkpoint.dir``; the server then checkpoints there.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return configured
+    root = configured or sc.getCheckpointDir()
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
