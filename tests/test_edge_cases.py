@@ -7,7 +7,6 @@ from pyspark.sql import Row
 
 from tallyrig.operators import estate, points, properties, sales, stopwords, words
 from tallyrig.sources.tables import SCHEMAS
-from tests.compare import assert_same_rows
 
 TS = datetime.datetime(2024, 3, 1, 12, 0, 0)
 
