@@ -1,10 +1,10 @@
 """Standalone jobs: read a landing folder, write result tables to an output folder.
 
 Run one with ``python -m tallyrig.plans.jobs <job> --input <landing folder> --output <folder>``
-(streaming jobs also take ``--checkpoint``). Each job writes Parquet tables; jobs that set
-invalid rows aside write them to ``<output>/quarantine``. A batch job refuses to write over an
-existing table. A streaming job owns its output folder: it rewrites its result table there
-after every micro-batch.
+(streaming jobs also take ``--checkpoint``); the job ``query --query <name>`` runs any named
+query and writes its table. Jobs that set invalid rows aside write them to
+``<output>/quarantine``. A batch job refuses to write over an existing table. A streaming job
+owns its output folder: it rewrites its result table there after every micro-batch.
 """
 
 from __future__ import annotations
@@ -133,6 +133,21 @@ STREAM_JOBS = (
 )
 
 
+def named_query_job(spark: SparkSession, landing: str, output: str, name: str) -> None:
+    """Runs any named query of ``tallyrig.plans`` and writes its result as ``<output>/<name>``."""
+    from tallyrig.plans import estate as estate_plans
+    from tallyrig.plans import points as point_plans
+    from tallyrig.plans import sales as sales_plans
+    from tallyrig.plans import text as text_plans
+
+    for module in (text_plans, point_plans, sales_plans, estate_plans):
+        query = getattr(module, name, None)
+        if callable(query) and not name.startswith("_"):
+            _write(query(spark, landing), f"{output}/{name}")
+            return
+    raise ValueError(f"no named query {name!r}")
+
+
 def _run_stream(spark: SparkSession, job: str, args) -> None:
     from tallyrig.streaming import points as ps
     from tallyrig.streaming import properties as es
@@ -160,7 +175,8 @@ def _run_stream(spark: SparkSession, job: str, args) -> None:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyrig.plans.jobs", description=__doc__)
-    parser.add_argument("job", choices=sorted(BATCH_JOBS) + list(STREAM_JOBS))
+    parser.add_argument("job", choices=sorted(BATCH_JOBS) + list(STREAM_JOBS) + ["query"])
+    parser.add_argument("--query", help="name of the query to run with the job 'query', e.g. top_words")
     parser.add_argument("--input", required=True, help="landing folder (streams: folder files arrive in)")
     parser.add_argument("--output", required=True, help="folder for the result tables")
     parser.add_argument("--checkpoint", help="streaming progress and state folder")
@@ -169,7 +185,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master, when not given by spark-submit")
     args = parser.parse_args(argv)
     spark = build_session(f"tallyrig-{args.job}", args.master)
-    if args.job in STREAM_JOBS:
+    if args.job == "query":
+        if not args.query:
+            parser.error("the job 'query' needs --query")
+        named_query_job(spark, args.input, args.output, args.query)
+    elif args.job in STREAM_JOBS:
         if not args.checkpoint:
             parser.error("streaming jobs need --checkpoint")
         if args.job.startswith("word_count") and not args.stop_lists:

@@ -74,3 +74,11 @@ def test_streaming_job_from_the_command_line(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/result").select("point_sum", "count").collect())
     assert got == [(0, 1), (3, 2)]
     assert [r.line_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == [3]
+
+
+def test_any_named_query_as_a_job(spark, tmp_path):
+    out = str(tmp_path / "q")
+    assert jobs.main(["query", "--query", "top_words", "--input", BASE, "--output", out]) == 0
+    assert_same_rows(spark.read.parquet(f"{out}/top_words").collect(), text.top_words(spark, BASE).collect())
+    with pytest.raises(ValueError, match="no named query"):
+        jobs.named_query_job(spark, BASE, out, "no_such_query")
