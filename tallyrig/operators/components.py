@@ -18,16 +18,26 @@ def _canonical(edges: DataFrame) -> DataFrame:
     ).where(F.col("a") != F.col("b")).distinct()
 
 
+def _with_low(edges: DataFrame, low: DataFrame) -> DataFrame:
+    """``edges`` with ``m`` of their node ``a``.
+
+    Null-safe equality makes Spark deal out both sides anew, and only then can adaptive
+    execution split the edges of a hub over several tasks.
+    """
+    low = low.withColumnRenamed("a", "centre")
+    return edges.join(low, F.col("a").eqNullSafe(F.col("centre"))).drop("centre")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     low = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-    moved = both.where(F.col("b") > F.col("a")).join(low, "a")
+    moved = _with_low(both.where(F.col("b") > F.col("a")), low)
     return moved.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     low = edges.groupBy("a").agg(F.min("b").alias("m"))
-    joined = edges.join(low, "a")
+    joined = _with_low(edges, low)
     spokes = joined.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     centre = low.select("a", F.col("m").alias("b"))
     return spokes.unionByName(centre).distinct()

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tallyrig", master: str | None = None) -> SparkSession:
@@ -63,3 +63,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run's intermediate output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tallyrig/{label}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as a table in the shared scratch folder and read back.
+
+    Cuts lineage like a checkpoint, runs the plan once, and survives lost executors.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
