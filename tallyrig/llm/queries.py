@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrig.llm import language_id, quality_rules, secret_scan, token_counts, toxicity
+from tallyrig.llm import language_id, quality_rules, secret_scan, simhash, token_counts, toxicity
 from tallyrig.llm.texts import bucket
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -71,3 +71,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under the word vocabulary."""
     return token_counts.token_counts(read(spark, folder, "documents"), vocabulary_path())
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the smallest id of its near duplicates."""
+    found = simhash.near_duplicates(read(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

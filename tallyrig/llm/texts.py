@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrig.operators.broadcast import broadcast_if_small
+
 SLICE_BYTES = 4 << 20
 CONTINUATION = bytes(range(0x80, 0xC0))  # every further byte of a UTF-8 character
-LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
 def byte_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -64,3 +65,18 @@ def per_text(
 def bucket(column: str = "doc_id"):
     """CRC-32 of an id written as text; its remainders deal documents into fixed folds."""
     return F.crc32(F.col(column).cast("string").cast("binary"))
+
+
+def without(docs: DataFrame, dropped: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the ids in ``dropped``, and one row for each id that ``ids`` holds repeatedly.
+
+    Only the lists of ids are shuffled unless they are too long to send to every task; texts stay
+    where they are. Rows without an id stay.
+    """
+    kept = docs.join(broadcast_if_small(dropped.distinct()), "doc_id", "left_anti").select(docs.columns)
+    repeated = ids.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    if repeated.limit(1).count() == 0:
+        return kept
+    repeated = broadcast_if_small(repeated)
+    single = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
