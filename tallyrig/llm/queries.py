@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrig.llm import language_id, quality_rules, secret_scan, simhash, token_counts, toxicity
+from tallyrig.llm import decontamination, language_id, packing, quality_rules, secret_scan, simhash, token_counts, toxicity
 from tallyrig.llm.texts import bucket
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -77,3 +77,18 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the smallest id of its near duplicates."""
     found = simhash.near_duplicates(read(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    return packing.pack(read(spark, folder, "documents"), vocabulary_path())
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, and in those of which items."""
+    found = decontamination.contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", F.size("hit").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (F.size("hit") > 0).alias("contaminated"),
+        F.size("near_items").alias("n_near_items"),
+    )
