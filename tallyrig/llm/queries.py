@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrig.llm import decontamination, language_id, packing, quality_rules, secret_scan, simhash, token_counts, toxicity
+from tallyrig.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    packing,
+    quality_rules,
+    secret_scan,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from tallyrig.llm.texts import bucket
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -54,6 +64,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the text that is left when each group of similar lines keeps one line."""
+    return line_dedup.drop_repeated_lines(read(spark, folder, "documents")).select("doc_id", "text")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and digests of the secrets in every document."""
     base = ("assign", "access", "hex")
