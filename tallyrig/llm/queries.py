@@ -15,6 +15,7 @@ from tallyrig.llm import (
     decontamination,
     language_id,
     line_dedup,
+    lm_scoring,
     packing,
     quality_rules,
     secret_scan,
@@ -107,3 +108,10 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (F.size("hit") > 0).alias("contaminated"),
         F.size("near_items").alias("n_near_items"),
     )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document, learned from four fifths of them."""
+    docs = read(spark, folder, "documents")
+    found = lm_scoring.text_scores(docs, docs.where(bucket() % 5 != 1), vocabulary_path())
+    return found.withColumn("held_out", F.coalesce(bucket() % 5 == 1, F.lit(False)))

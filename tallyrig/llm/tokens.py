@@ -15,7 +15,6 @@ from functools import lru_cache
 import numpy as np
 
 REMEMBERED_WORDS = 1_000_000
-MORE_TEXT = re.compile(rb"(?<=[A-Za-z0-9])(?=[.,](?:\s|$))")
 
 
 class WordIds(dict):
@@ -31,19 +30,24 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        text = word.decode()
-        if word.isalpha() and word.islower():  # ASCII letters: no normalising or splitting to do
-            ids = [token.id for token in self.model.tokenize(text)]
+        if word[-1:] in (b".", b",") and word[-2:-1].isalnum():  # the mark is a token of its own
+            found = self[word[:-1]] + self[word[-1:]]
+        elif word.isalpha() and word.islower():  # ASCII letters: no normalising or splitting to do
+            found = np.array([token.id for token in self.model.tokenize(word.decode())], "<u4").tobytes()
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        found = self[word] = np.array(ids, "<u4").tobytes()
+            found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = found
         return found
 
-    def of(self, text: bytes) -> bytes:
-        """The ids of a whole text, four bytes each."""
+    def by_word(self, text: bytes) -> list[bytes]:
+        """The ids of each word of a text, four bytes each."""
         if b"<|" not in text:  # special strings count as written; everything else is lower-cased anyway
             text = text.lower()
-        return b"".join(map(self.__getitem__, MORE_TEXT.sub(b" ", text).split()))
+        return list(map(self.__getitem__, text.split()))
+
+    def of(self, text: bytes) -> bytes:
+        """The ids of a whole text, four bytes each."""
+        return b"".join(self.by_word(text))
 
 
 def splits_at_spaces(vocabulary: str) -> bool:
