@@ -101,19 +101,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
 
 
 def _count_beginnings(batches):
-    """Per task, the documents of either label that hold each word beginning."""
+    """The documents of either label that hold each word beginning, per slice."""
     import pyarrow as pa
 
-    counts = Counter(), Counter()
     for batch in batches:
-        for part in byte_slices(batch, "text"):
-            for toxic, text in zip(part.column("toxic").to_pylist(), raw_texts(part.column("text"))):
-                counts[toxic == 1].update(_beginnings(fold(text.decode())))
-    clean, toxic = counts
-    names = list(toxic.keys() | clean.keys())
-    yield pa.RecordBatch.from_pydict(
-        {"term": names, "toxic": [toxic[t] for t in names], "clean": [clean[t] for t in names]}
-    )
+        for part in byte_slices(batch, "text"):  # counted slice by slice, so a worker stays small
+            clean, toxic = Counter(), Counter()
+            for label, text in zip(part.column("toxic").to_pylist(), raw_texts(part.column("text"))):
+                (toxic if label == 1 else clean).update(_beginnings(fold(text.decode())))
+            names = list(toxic.keys() | clean.keys())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), pa.array([toxic[t] for t in names], pa.int64()), pa.array([clean[t] for t in names], pa.int64())],
+                ["term", "toxic", "clean"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_candidates: int = 5000) -> Lexicon:
