@@ -52,7 +52,15 @@ def rejects(raw: DataFrame, kind: RecordType) -> DataFrame:
 
 
 def strict(raw: DataFrame, kind: RecordType) -> DataFrame:
-    """Every record converted; evaluating any invalid cell fails the job, naming the column."""
+    """Every record converted; one invalid cell anywhere fails the job, naming the column and record.
+
+    The table is searched for one such cell first, so a query that needs few columns or rows
+    fails as well. The converted columns still check what they read.
+    """
+    for bad in rejects(raw, kind).limit(1).collect():
+        shown = "<empty>" if bad["bad_value"] is None else bad["bad_value"]
+        raise ValueError(f"invalid {bad['bad_column']} in record {bad['record_id']}: {shown}")
+
     def checked(c: str) -> Column:
         if c not in kind.check_order:
             return F.col(c)
