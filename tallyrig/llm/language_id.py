@@ -197,7 +197,7 @@ def training_words(labelled: DataFrame, documents_per_language: int, seed: int =
     return known.where(place < share).select("doc_id", "lang", "text")
 
 
-def fit(labelled: DataFrame, documents_per_language: int = 1500) -> Models:
+def fit(labelled: DataFrame, documents_per_language: int = 500) -> Models:
     """Learns the models and their calibration from ``doc_id``, ``text`` and ``lang``.
 
     The bound on documents per language keeps the models small at any corpus size. A fifth of
