@@ -56,6 +56,7 @@ def per_text(
                 found = columns(raw_texts(part.column("text")))
                 arrays = [v if isinstance(v, pa.Array) else pa.array(v) for v in found.values()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *arrays], ["doc_id", *found])
+        pa.default_memory_pool().release_unused()  # an idle worker keeps no buffers
 
     chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = chosen.schema["doc_id"].dataType.simpleString()

@@ -247,6 +247,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7) -> Dat
             for part in byte_slices(named, str(place)):
                 rows = part.filter(pa.array(score(raw_texts(part.column(place)))["score"] < threshold))
                 yield rows.rename_columns(docs_columns)
+        pa.default_memory_pool().release_unused()
 
     docs_columns = docs.columns
     return docs.mapInArrow(keep, docs.schema)
