@@ -307,3 +307,16 @@ def test_strict_property_typing(spark):
     with pytest.raises(Exception, match="invalid price in record 99"):
         estate.estate_typed_strict(bad).collect()
     assert [r.bad_column for r in estate.estate_rejects(bad).collect()] == ["price"]
+    for use in (lambda d: d.count(), lambda d: d.select("street").collect(), lambda d: d.limit(2).collect()):
+        with pytest.raises(Exception, match="invalid price in record 99"):
+            use(estate.estate_typed_strict(bad))
+
+
+def test_null_cities_keep_their_pairs(spark):
+    from pyspark.sql import functions as F
+    typed = estate.estate_typed(estate_frame(spark, ESTATE_ROWS + NEAREST_EXTRA))
+    typed = typed.withColumn("city", F.when(F.col("record_id") % 2 == 0, F.lit("X")))
+    near = properties.nearby_properties(typed)
+    want = {r.city: r.n for r in near.groupBy("city").agg(F.count(F.lit(1)).alias("n")).collect()}
+    got = {r.city: r.pairs for r in properties.pair_counts_by_city(typed).collect() if r.pairs}
+    assert None in want and got == want
