@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 
 class WordIds(dict):
