@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyrig.operators import records
 from tallyrig.operators.records import RecordType
@@ -40,3 +41,26 @@ def estate_rejects(raw: DataFrame) -> DataFrame:
 
 def estate_validation_summary(raw: DataFrame) -> DataFrame:
     return records.validation_summary(raw, ESTATE)
+
+
+def _sold_on() -> Column:
+    """The calendar date that ``sale_date`` writes as 2008-05-21 or 05/21/2008, else null."""
+    written = F.col("sale_date")
+    return F.when(written.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(written, "yyyy-MM-dd")).when(
+        written.rlike(r"^\d{2}/\d{2}/\d{4}\z"), F.try_to_date(written, "MM/dd/yyyy"))
+
+
+def resales(properties: DataFrame) -> DataFrame:
+    """Every sale of a home after its first, with the sale before it and the change in price.
+
+    A home is a street, city and state as written. Records that repeat a home, date and price are
+    one sale; those without a street or a readable date are left out.
+    """
+    home = ("street", "city", "state")
+    sales = properties.where("street is not null").select(*home, _sold_on().alias("sold_on"), "price")
+    earlier = Window.partitionBy(*home).orderBy("sold_on", "price")
+    paired = sales.where("sold_on is not null").distinct().select(
+        "*", F.lag("sold_on").over(earlier).alias("previous_sold_on"), F.lag("price").over(earlier).alias("previous_price"))
+    return paired.where("previous_sold_on is not null").select(
+        "*", F.date_diff("sold_on", "previous_sold_on").alias("days_between"),
+        F.try_divide(F.col("price").cast("double"), F.col("previous_price").cast("double")).alias("price_ratio"))

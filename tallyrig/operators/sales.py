@@ -179,3 +179,22 @@ def late_records(sales: DataFrame, days: int = 30) -> DataFrame:
     dated = sales.select("record_id", "region", "country", ordered.alias("order_date"), loaded.alias("loaded_on"))
     late = dated.select("*", F.datediff("loaded_on", "order_date").alias("days_late"))
     return late.where(F.col("days_late") > days)
+
+
+def amount_mismatches(sales: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Amounts that don't follow from the others: ``record_id``, ``amount_name``, ``recorded``, ``expected``.
+
+    Revenue and cost follow from the units and the amount of one unit, profit from the recorded
+    revenue and cost. An amount that is missing or not finite on either side is a mismatch too.
+    """
+    expected = {
+        "total_revenue": F.col("units_sold") * F.col("unit_price"),
+        "total_cost": F.col("units_sold") * F.col("unit_cost"),
+        "total_profit": F.col("total_revenue") - F.col("total_cost"),
+    }
+    amounts = F.array(*(
+        F.struct(F.lit(name).alias("amount_name"), F.col(name).cast("double").alias("recorded"), value.alias("expected"))
+        for name, value in expected.items()
+    ))
+    agrees = F.coalesce(F.abs(F.col("recorded") - F.col("expected")) <= tolerance, F.lit(False))
+    return sales.select("record_id", F.inline(amounts)).where(~agrees)

@@ -148,6 +148,20 @@ def text_stats_by_work(text_lines: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def distinctive_words(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each work apart, from counts by ``work_id`` and ``word``.
+
+    A word's score is its count in the work times ln(works / works that hold the word).
+    ``counts`` is read three times, so pass a stored table.
+    """
+    n = counts.select("work_id").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("works"))
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("count") * F.log(F.lit(float(n)) / F.col("works")), 6))
+    best = Window.partitionBy("work_id").orderBy(F.col("score").desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("work_id", "rank", "word", "count", "works", "score")
+
+
 def kept_words(text_lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per kept token: ``word``; the stop list is removed token by token."""
     return drop_stop_words(token_rows(text_lines), lookup)

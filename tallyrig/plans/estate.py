@@ -104,3 +104,8 @@ def duplicate_estate_records(spark, folder):
     from tallyrig.sources.tables import ESTATE_CELLS
 
     return duplicate_records(_raw(spark, folder), ESTATE_CELLS)
+
+
+def property_resales(spark: SparkSession, folder: str) -> DataFrame:
+    """Homes sold more than once: each later sale with the one before it and the price ratio."""
+    return estate.resales(_typed(spark, folder))

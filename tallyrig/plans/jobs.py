@@ -4,7 +4,7 @@ Run one with ``python -m tallyrig.plans.jobs <job> --input <landing folder> --ou
 (streaming jobs also take ``--checkpoint``); the job ``query --query <name>`` runs any named
 query and writes its table. Jobs that set invalid rows aside write them to
 ``<output>/quarantine``. A batch job refuses to write over an existing table. A streaming job
-owns its output folder: it rewrites its result table there after every micro-batch.
+owns its output folder: it publishes its complete result there after every micro-batch.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyrig.operators import estate, points, properties, sales, stopwords, words
 from tallyrig.operators.radius import MAX_BROADCAST_PROPERTIES
+from tallyrig.plans import exports
 from tallyrig.session import build_session, scratch_path
-from tallyrig.sources import sinks, tables
+from tallyrig.sources import files, sinks, tables
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -117,6 +118,32 @@ def estate_report_job(spark: SparkSession, landing: str, output: str | None = No
     return spark.read.parquet(f"{output}/counts")
 
 
+def word_count_files_job(spark: SparkSession, text: str, output: str, stop_list: str) -> None:
+    """Word counts, rarest first, of text files with a stop-list file."""
+    _write(exports.word_count_from_files(spark, text, stop_list), f"{output}/word_count")
+
+
+def point_sum_histogram_files_job(spark: SparkSession, text: str, output: str) -> None:
+    """Histogram of the valid lines of text files; malformed lines go to the quarantine table."""
+    _write(points.point_line_rejects(files.text_file_lines(spark, text)), f"{output}/quarantine")
+    _write(exports.point_sum_histogram_from_files(spark, text), f"{output}/point_sum_histogram")
+
+
+def sales_csv_job(spark: SparkSession, csv: str, output: str) -> None:
+    """Types sales CSV exports; invalid and misshapen records are set aside, then profit is reported by region."""
+    _write(files.misshapen_records(spark, csv, tables.SALES_CELLS), f"{output}/misshapen")
+    _write(sales.sales_rejects(files.landing_records(spark, csv, tables.SALES_CELLS)), f"{output}/quarantine")
+    _write(exports.sales_from_csv(spark, csv), f"{output}/sales_typed")
+    _write(sales.profit_by_region(spark.read.parquet(f"{output}/sales_typed")), f"{output}/profit_by_region")
+
+
+def estate_csv_job(spark: SparkSession, csv: str, output: str) -> None:
+    """The three property counts of CSV exports; invalid and misshapen records are set aside."""
+    _write(files.misshapen_records(spark, csv, tables.ESTATE_CELLS), f"{output}/misshapen")
+    _write(estate.estate_rejects(files.landing_records(spark, csv, tables.ESTATE_CELLS)), f"{output}/quarantine")
+    _write(exports.property_pair_counts_from_csv(spark, csv), f"{output}/counts")
+
+
 BATCH_JOBS = {
     "word_count": word_count_job,
     "point_sum_histogram": point_sum_histogram_job,
@@ -126,6 +153,9 @@ BATCH_JOBS = {
     "nearby_properties": nearby_properties_job,
     "sales_report": sales_report_job,
     "estate_report": estate_report_job,
+    "point_sum_histogram_files": point_sum_histogram_files_job,
+    "sales_csv": sales_csv_job,
+    "estate_csv": estate_csv_job,
 }
 STREAM_JOBS = (
     "word_count_streaming", "word_count_by_load_day_streaming", "point_sum_histogram_streaming",
@@ -175,12 +205,12 @@ def _run_stream(spark: SparkSession, job: str, args) -> None:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyrig.plans.jobs", description=__doc__)
-    parser.add_argument("job", choices=sorted(BATCH_JOBS) + list(STREAM_JOBS) + ["query"])
+    parser.add_argument("job", choices=sorted(BATCH_JOBS) + list(STREAM_JOBS) + ["query", "word_count_files"])
     parser.add_argument("--query", help="name of the query to run with the job 'query', e.g. top_words")
     parser.add_argument("--input", required=True, help="landing folder (streams: folder files arrive in)")
     parser.add_argument("--output", required=True, help="folder for the result tables")
     parser.add_argument("--checkpoint", help="streaming progress and state folder")
-    parser.add_argument("--stop-lists", help="landing folder holding stop_lists (word streams)")
+    parser.add_argument("--stop-lists", help="landing folder holding stop_lists (word streams), or a stop-list file (word_count_files)")
     parser.add_argument("--continuous", action="store_true", help="keep a stream running instead of draining it")
     parser.add_argument("--master", help="Spark master, when not given by spark-submit")
     args = parser.parse_args(argv)
@@ -189,6 +219,10 @@ def main(argv: list[str] | None = None) -> int:
         if not args.query:
             parser.error("the job 'query' needs --query")
         named_query_job(spark, args.input, args.output, args.query)
+    elif args.job == "word_count_files":
+        if not args.stop_lists:
+            parser.error("word_count_files needs --stop-lists")
+        word_count_files_job(spark, args.input, args.output, args.stop_lists)
     elif args.job in STREAM_JOBS:
         if not args.checkpoint:
             parser.error("streaming jobs need --checkpoint")

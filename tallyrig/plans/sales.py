@@ -126,3 +126,8 @@ def monthly_profit_by_region(spark, folder):
 def late_sales_records(spark, folder, days: int = 30):
     """Valid records loaded more than 30 days after their order date, with the delay in days."""
     return sales.late_records(_typed(spark, folder), days)
+
+
+def sales_amount_mismatches(spark, folder):
+    """Revenues, costs and profits that don't follow from units, unit amounts and each other."""
+    return sales.amount_mismatches(_typed(spark, folder))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrig.operators import sketches, stopwords, words
-from tallyrig.session import scratch_path
+from tallyrig.session import scratch_path, stored
 from tallyrig.sources import sinks, tables
 
 
@@ -93,3 +93,9 @@ def text_stats_by_work(spark: SparkSession, folder: str) -> DataFrame:
     """Per work: lines, empty lines, tokens, kept tokens and distinct words."""
     text, stop = _inputs(spark, folder)
     return words.text_stats_by_work(text, stop)
+
+
+def distinctive_words_by_work(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The words that set each text work apart from the others, by tf-idf."""
+    text, stop = _inputs(spark, folder)
+    return words.distinctive_words(stored(words.word_counts_by(text, stop, "work_id"), "work-words"), k)

@@ -1,5 +1,6 @@
 """Raw files through the readers and sinks: the same answers as from the landing tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyrig.operators import estate, sales, stopwords, words
@@ -13,7 +14,7 @@ def test_sales_csv_round_trip(spark, tmp_path):
     raw = tables.sales_records(spark, BASE)
     out = str(tmp_path / "sales_csv")
     (raw.select(*tables.SALES_CELLS).write.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
+        .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
     landed = files.landing_records(spark, out, tables.SALES_CELLS)
     assert landed.count() == raw.count()
     assert landed.select("record_id").distinct().count() == raw.count()
@@ -28,7 +29,7 @@ def test_estate_csv_round_trip(spark, tmp_path):
     raw = tables.estate_records(spark, BASE)
     out = str(tmp_path / "estate_csv")
     (raw.select(*tables.ESTATE_CELLS).write.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
+        .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
     landed = files.landing_records(spark, out, tables.ESTATE_CELLS)
     cols = ["street", "zip", "price", "latitude", "longitude"]
     got = estate.estate_typed(landed).select(*cols)
@@ -70,10 +71,55 @@ def test_file_based_jobs(spark, tmp_path):
     from tallyrig.plans import estate as estate_plans
     from tallyrig.plans import exports
     from tallyrig.plans import sales as sales_plans
-    csv = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    csv = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     tables.sales_records(spark, BASE).select(*tables.SALES_CELLS).write.options(**csv).csv(str(tmp_path / "s"))
     tables.estate_records(spark, BASE).select(*tables.ESTATE_CELLS).write.options(**csv).csv(str(tmp_path / "e"))
     got = exports.profit_by_region_from_csv(spark, str(tmp_path / "s"))
     assert got.exceptAll(sales_plans.profit_by_region(spark, BASE)).count() == 0
     counts = exports.property_pair_counts_from_csv(spark, str(tmp_path / "e")).first()
     assert tuple(counts) == tuple(estate_plans.property_pair_counts(spark, BASE).first())
+
+
+# made-up exports: other column orders, a further column, a quoted line break, and records with too many or too few cells
+EXPORTS = {
+    "one.csv": 'Name,City,Size\n"Ann ""A""","San\nJose",1\nBob,,2\nCut,Rome,3,surplus\nEnd,Rome,4,\nShort,Rome\n',
+    "two.csv": "size,note,name,city\n5, x ,Cid, Oslo \n",
+}
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    for name, text in EXPORTS.items():
+        (tmp_path / name).write_text(text)
+    columns = ("name", "city", "size")
+    landed = files.landing_records(spark, str(tmp_path), columns)
+    assert landed.count() == 3 and landed.select("city").count() == 3
+    assert sorted(tuple(r) for r in landed.select(*columns).fillna("-").collect()) == [
+        ('Ann "A"', "San\nJose", "1"), ("Bob", "-", "2"), ("Cid", " Oslo ", "5")]
+    assert landed.select("record_id").distinct().count() == 3
+    aside = files.misshapen_records(spark, str(tmp_path), columns).collect()
+    assert sorted(r.record.strip() for r in aside) == ["Cut,Rome,3,surplus", "End,Rome,4,", "Short,Rome"]
+    with pytest.raises(ValueError, match="lacks the columns note"):
+        files.landing_records(spark, str(tmp_path), (*columns, "note"))
+
+
+def test_reports_run_as_jobs_from_files(spark, tmp_path):
+    from tallyrig.plans import jobs
+    # made-up inputs
+    (tmp_path / "points.txt").write_text("1 2\n3 0\r\n\njunk\n5 5\n")
+    (tmp_path / "text.txt").write_text("The king\nking of the hill\n")
+    (tmp_path / "stop.txt").write_text("the,of\n")
+    run = lambda job, source, *more: jobs.main([job, "--input", str(tmp_path / source), "--output", str(tmp_path / job), *more])
+    run("point_sum_histogram_files", "points.txt")
+    got = spark.read.parquet(str(tmp_path / "point_sum_histogram_files" / "point_sum_histogram")).collect()
+    assert sorted(map(tuple, got)) == [(3, 2), (10, 1)]
+    assert spark.read.parquet(str(tmp_path / "point_sum_histogram_files" / "quarantine")).count() == 2
+    run("word_count_files", "text.txt", "--stop-lists", str(tmp_path / "stop.txt"))
+    got = spark.read.parquet(str(tmp_path / "word_count_files" / "word_count")).collect()
+    assert sorted(map(tuple, got)) == [("hill", 1), ("king", 2)]
+    tables.sales_records(spark, BASE).select(*reversed(tables.SALES_CELLS)).write.options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path / "sales"))
+    run("sales_csv", "sales")
+    from tallyrig.plans import sales as sales_plans
+    got = spark.read.parquet(str(tmp_path / "sales_csv" / "profit_by_region"))
+    assert got.exceptAll(sales_plans.profit_by_region(spark, BASE)).count() == 0
+    assert spark.read.parquet(str(tmp_path / "sales_csv" / "misshapen")).count() == 0
