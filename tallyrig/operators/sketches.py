@@ -1,56 +1,24 @@
-"""Bounded-memory summaries: frequent items with a mergeable Misra-Gries summary.
-
-Each task keeps at most ``k`` counters while it reads its partition batch by batch; the
-partition summaries are then summed by a normal aggregation. With ``k + 1 >= 1/e`` the
-summed counter of every item undercounts it by at most ``e * N`` (Agarwal et al.,
-*Mergeable Summaries*, 2012), so items of frequency at least ``s * N`` are always reported
-and items below ``(s - e) * N`` never are.
-"""
+"""Bounded-memory summaries: frequent items with Spark's mergeable top-k sketch."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(column: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            total += len(values)
-            summary = summary.add(values.value_counts(), fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"item": summary.index.astype(str), "counter": summary.values.astype("int64")})
-        # one extra row per partition carries the number of items read
-        out = pd.concat([out, pd.DataFrame({"item": [None], "counter": [total]})], ignore_index=True)
-        yield out
-
-    return summarise
-
+def frequent_items(items: DataFrame, column: str, support: float, error: float) -> DataFrame:
+    """Items that make up ``support`` of all non-null items: ``item``, ``counter`` and ``total``, the number of all.
 
-def frequent_items(items: DataFrame, column: str, support: float, error: float) -> tuple[DataFrame, int]:
-    """Items whose frequency may reach ``support`` of all items, with estimated counts.
-
-    Returns the summed summary (``item``, ``counter``) and ``N``, the number of non-null
-    items. The summary is cut to at most ``1/error`` counters per task and materialised
-    once with ``checkpoint()`` so that ``N`` and the result come from a single pass.
+    A counter is never below the true count and exceeds it by at most ``error * total``, so every
+    item of that support is found and none below ``support - error``.
     """
-    from tallyrig.session import checkpoint_root
-
-    checkpoint_root(items.sparkSession)
-    k = math.ceil(1.0 / error)
-    partial = items.select(column).mapInPandas(_misra_gries(column, k), "item string, counter bigint")
-    merged = partial.groupBy("item").agg(F.sum("counter").cast("bigint").alias("counter")).checkpoint()
-    n_row = merged.where(F.col("item").isNull()).select("counter").first()
-    n = int(n_row[0]) if n_row and n_row[0] is not None else 0
-    threshold = (support - error) * n
-    found = merged.where(F.col("item").isNotNull() & (F.col("counter") >= F.lit(threshold)))
-    return found, n
+    # the sketch errs by 3.5 / slots, of which it fills three quarters
+    tracked = math.ceil(0.75 * 3.5 / error)
+    most = math.ceil(1 / (support - error))  # more items cannot reach the support
+    summary = items.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{column}`, {most}, {max(tracked, most)})").alias("top"), F.count(F.lit(1)).alias("total"))
+    found = summary.select("total", F.explode("top").alias("t")).select(
+        F.col("t.item").alias("item"), F.col("t.count").alias("counter"), "total")
+    return found.where(F.col("counter") >= support * F.col("total"))

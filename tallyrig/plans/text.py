@@ -73,7 +73,7 @@ def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.01)
 def approx_top_words(spark: SparkSession, folder: str, support: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Words that may reach ``support`` of all kept tokens, counts within ``error * N``."""
     text, stop = _inputs(spark, folder)
-    found, _ = sketches.frequent_items(words.kept_words(text, stop), "word", support, error)
+    found = sketches.frequent_items(words.kept_words(text, stop), "word", support, error)
     return found.select(F.col("item").alias("word"), F.col("counter").cast("double").alias("count_estimate"))
 
 

@@ -90,10 +90,11 @@ def test_frequent_items_under_skew(spark):
     words_list = ["hot"] * 3000 + [f"w{i % 400}" for i in range(3000)] + [f"t{i}" for i in range(3000)]
     df = spark.createDataFrame([(w,) for w in words_list], "word string").repartition(12)
     s, e = 0.01, 0.002
-    found, n = frequent_items(df, "word", s, e)
+    found = frequent_items(df, "word", s, e).collect()
+    n = found[0].total
     exact = Counter(words_list)
     assert n == len(words_list)
-    got = {r.item: r.counter for r in found.collect()}
+    got = {r.item: r.counter for r in found}
     assert {w for w, c in exact.items() if c >= s * n} <= set(got)
     for w, c in got.items():
-        assert exact[w] >= (s - e) * n and exact[w] - e * n <= c <= exact[w]
+        assert exact[w] >= (s - e) * n and exact[w] <= c <= exact[w] + e * n
