@@ -6,6 +6,7 @@ import pytest
 
 from tallyrig.plans import jobs, points, sales, text
 from tallyrig.sources.tables import SCHEMAS
+from tallyrig.streaming.common import read_current
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -71,7 +72,7 @@ def test_streaming_job_from_the_command_line(spark, tmp_path):
     args = ["point_sum_histogram_streaming", "--input", str(landing), "--output", out, "--checkpoint", ck]
     assert jobs.main(args) == 0
     assert jobs.main(args) == 0  # a rerun with nothing new changes nothing
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/result").select("point_sum", "count").collect())
+    got = sorted(tuple(r) for r in read_current(spark, f"{out}/result").select("point_sum", "count").collect())
     assert got == [(0, 1), (3, 2)]
     assert [r.line_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == [3]
 
