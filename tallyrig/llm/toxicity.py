@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrig.llm.texts import byte_slices, per_text, raw_texts
+from tallyrig.session import stored
 
 # letters of other alphabets that look like Latin ones, and digits and signs used for letters
 LOOKALIKES = {
@@ -115,17 +116,18 @@ def _count_beginnings(batches):
                 ["term", "toxic", "clean"])
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_candidates: int = 5000) -> Lexicon:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> Lexicon:
     """Learns terms, weights, exceptions and the curve from labelled documents.
 
-    ``per_class`` bounds the sample, ``max_candidates`` the terms tried; neither bounds what is
-    scored. Word beginnings much more frequent in toxic documents are candidates. They are
-    taken one by one, each for the toxic documents that no earlier term covers, so the words of
-    a text that was copied many times do not enter.
+    ``per_class`` bounds the sample, not what is scored. A text found several times under one label
+    counts once, so its ordinary words do not pass for toxic ones. All word beginnings much more
+    frequent in toxic documents are candidates. They are taken one by one, each for the toxic
+    documents that no earlier term covers.
     """
     import pyarrow as pa
 
-    sample = labelled_sample(docs, labels, per_class).select("doc_id", "toxic", "text")
+    sample = labelled_sample(docs, labels, per_class).select("toxic", "text", F.xxhash64("text").alias("copy"))
+    sample = stored(sample.dropDuplicates(["toxic", "copy"]).drop("copy"), "toxicity-sample")
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_toxic, n_clean = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
     odds = (F.col("toxic") + 0.5) / n_toxic / ((F.col("clean") + 0.5) / n_clean)
@@ -133,7 +135,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_candidate
     candidates = (
         counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= max(3, n_toxic // 200)) & (odds >= 4))
-        .orderBy(F.desc("toxic"), F.length("term"), "term").limit(max_candidates).collect()
+        .select("term").collect()
     )
     matcher_terms = [r["term"] for r in candidates]
 
