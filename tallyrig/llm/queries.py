@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyrig.llm import (
     decontamination,
+    filter_audit,
     language_id,
     line_dedup,
     lm_scoring,
     packing,
+    phrases,
+    quality_network,
     quality_rules,
     secret_scan,
     simhash,
@@ -115,3 +118,23 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     found = lm_scoring.text_scores(docs, docs.where(bucket() % 5 != 1), vocabulary_path())
     return found.withColumn("held_out", F.coalesce(bucket() % 5 == 1, F.lit(False)))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than chance."""
+    return phrases.phrases(read(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order and at every step."""
+    left = filter_audit.survivors(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return filter_audit.interactions(left)
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of good quality of every document, learned from three quarters of the labels."""
+    docs = read(spark, folder, "documents")
+    network = quality_network.fit(docs, read(spark, folder, "labels").where(bucket() % 4 != 2))
+    return quality_network.quality_scores(docs, network).select(
+        "doc_id", F.coalesce(bucket() % 4 == 2, F.lit(False)).alias("held_out"), "score",
+        F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
