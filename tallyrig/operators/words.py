@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyrig.functions.text import token_count, tokens
 from tallyrig.operators.stopwords import drop_stop_words
+from tallyrig.session import stored
 
 
 def token_rows(text_lines: DataFrame, *keep: str) -> DataFrame:
@@ -162,6 +163,27 @@ def distinctive_words(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("work_id", "rank", "word", "count", "works", "score")
 
 
+def neighbouring_words(text_lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``word_1``, ``word_2``, how often the second follows the first, and ``lift``.
+
+    Words pair within a line, before stop words are dropped, and none of the two may be a stop word.
+    The lift says how many times more often the pair occurs than if each word followed any other by chance.
+    """
+    words = text_lines.select(tokens("line").alias("w")).where(F.size("w") > 1)
+    first, second = (F.slice("w", start, F.size("w") - 1) for start in (1, 2))
+    pairs = words.select(F.inline(F.arrays_zip(first.alias("word_1"), second.alias("word_2"))))
+    counts = pairs.groupBy("word_1", "word_2").agg(F.count(F.lit(1)).alias("count"))
+    for word in ("word_1", "word_2"):
+        counts = drop_stop_words(counts, lookup, word)
+    counts = stored(counts, "word-pairs")
+    total = counts.agg(F.sum("count")).first()[0]
+    found = counts
+    for word in ("word_1", "word_2"):
+        found = found.join(counts.groupBy(word).agg(F.sum("count").alias(f"with_{word}")), word)
+    lift = F.col("count").cast("double") * F.lit(total) / (F.col("with_word_1").cast("double") * F.col("with_word_2"))
+    return found.select("word_1", "word_2", "count", lift.alias("lift"))
+
+
 def kept_words(text_lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per kept token: ``word``; the stop list is removed token by token."""
     return drop_stop_words(token_rows(text_lines), lookup)

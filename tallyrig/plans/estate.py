@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrig.operators import estate, properties
+from tallyrig.operators import estate, properties, valuation
 from tallyrig.operators.radius import MAX_BROADCAST_PROPERTIES
 from tallyrig.sources import tables
 
@@ -109,3 +109,13 @@ def duplicate_estate_records(spark, folder):
 def property_resales(spark: SparkSession, folder: str) -> DataFrame:
     """Homes sold more than once: each later sale with the one before it and the price ratio."""
     return estate.resales(_typed(spark, folder))
+
+
+def property_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The price to expect of each home for its size, rooms and type, and how far its price is off."""
+    return valuation.expected_prices(_typed(spark, folder))
+
+
+def property_location_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each property lies from the centre of its city, to find wrong geocodes."""
+    return valuation.distances_to_city(_typed(spark, folder))

@@ -15,7 +15,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrig.operators import estate, points, properties, sales, stopwords, words
+from tallyrig.operators import estate, points, properties, sales, stopwords, warehouse, words
 from tallyrig.operators.radius import MAX_BROADCAST_PROPERTIES
 from tallyrig.plans import exports
 from tallyrig.session import build_session, scratch_path
@@ -106,6 +106,17 @@ def sales_report_job(spark: SparkSession, landing: str, output: str | None = Non
     return summary
 
 
+def sales_warehouse_job(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
+    """Loads sales into a clean table: one spelling per name, real dates, re-exported records once.
+
+    Invalid records are set aside. Returns the table that it wrote to ``<output>/sales_clean``.
+    """
+    output = output or scratch_path(spark, "sales-warehouse")
+    sales_typed_job(spark, landing, output)
+    _write(warehouse.clean_sales(spark.read.parquet(f"{output}/sales_typed")), f"{output}/sales_clean")
+    return spark.read.parquet(f"{output}/sales_clean")
+
+
 def estate_report_job(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
     """Types the property records, writes the nearby pairs, and returns the three counts."""
     output = output or scratch_path(spark, "estate-report")
@@ -152,6 +163,7 @@ BATCH_JOBS = {
     "estate_typed": estate_typed_job,
     "nearby_properties": nearby_properties_job,
     "sales_report": sales_report_job,
+    "sales_warehouse": sales_warehouse_job,
     "estate_report": estate_report_job,
     "point_sum_histogram_files": point_sum_histogram_files_job,
     "sales_csv": sales_csv_job,

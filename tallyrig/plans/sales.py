@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrig.operators import records, sales
+from tallyrig.operators import records, sales, warehouse
 from tallyrig.sources import tables
 
 
@@ -131,3 +131,8 @@ def late_sales_records(spark, folder, days: int = 30):
 def sales_amount_mismatches(spark, folder):
     """Revenues, costs and profits that don't follow from units, unit amounts and each other."""
     return sales.amount_mismatches(_typed(spark, folder))
+
+
+def items_bought_together(spark, folder):
+    """Product groups that are ordered together, and how much more often than by chance."""
+    return warehouse.items_bought_together(_typed(spark, folder))

@@ -99,3 +99,9 @@ def distinctive_words_by_work(spark: SparkSession, folder: str, k: int = 10) ->
     """The words that set each text work apart from the others, by tf-idf."""
     text, stop = _inputs(spark, folder)
     return words.distinctive_words(stored(words.word_counts_by(text, stop, "work_id"), "work-words"), k)
+
+
+def neighbouring_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that follow each other, such as names and fixed phrases, and how much more often than by chance."""
+    text, stop = _inputs(spark, folder)
+    return words.neighbouring_words(text, stop)
