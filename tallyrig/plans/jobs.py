@@ -129,6 +129,26 @@ def estate_report_job(spark: SparkSession, landing: str, output: str | None = No
     return spark.read.parquet(f"{output}/counts")
 
 
+def property_neighbours_job(spark: SparkSession, landing: str, output: str | None = None, table: str = tables.ESTATE_HOT_RECORDS) -> DataFrame:
+    """For every valid property record its neighbours, nearest record and neighbourhood, in one table.
+
+    Made for exports in which one spot holds a large share of the records. Invalid records are set
+    aside and the three property counts written to ``<output>/counts``. Returns the table of neighbours.
+    """
+    output = output or scratch_path(spark, "property-neighbours")
+    raw = tables.read_table(spark, landing, table)
+    _write(estate.estate_rejects(raw), f"{output}/quarantine")
+    _write(estate.estate_typed(raw), f"{output}/estate_typed")
+    typed = spark.read.parquet(f"{output}/estate_typed")
+    small = typed.count() <= MAX_BROADCAST_PROPERTIES
+    _write(properties.property_pair_counts(typed, broadcast=small), f"{output}/counts")
+    found = properties.nearby_summary(typed, broadcast=small)
+    found = found.join(properties.nearest_property(typed, broadcast=small), "record_id", "left")
+    found = found.join(properties.neighbourhoods(typed, broadcast=small), "record_id")
+    _write(found, f"{output}/neighbours")
+    return spark.read.parquet(f"{output}/neighbours")
+
+
 def word_count_files_job(spark: SparkSession, text: str, output: str, stop_list: str) -> None:
     """Word counts, rarest first, of text files with a stop-list file."""
     _write(exports.word_count_from_files(spark, text, stop_list), f"{output}/word_count")
@@ -165,6 +185,7 @@ BATCH_JOBS = {
     "sales_report": sales_report_job,
     "sales_warehouse": sales_warehouse_job,
     "estate_report": estate_report_job,
+    "property_neighbours": property_neighbours_job,
     "point_sum_histogram_files": point_sum_histogram_files_job,
     "sales_csv": sales_csv_job,
     "estate_csv": estate_csv_job,

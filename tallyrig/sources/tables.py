@@ -14,6 +14,7 @@ STOP_LISTS = "stop_lists"
 POINT_LINES = "point_lines"
 SALES_RECORDS = "sales_records"
 ESTATE_RECORDS = "estate_records"
+ESTATE_HOT_RECORDS = "estate_hot_records"  # an export in which one spot holds a third of all records
 
 _S, _L, _TS = T.StringType(), T.LongType(), T.TimestampNTZType()
 
@@ -50,6 +51,7 @@ SCHEMAS = {
         + [T.StructField(c, _S) for c in ESTATE_CELLS]
     ),
 }
+SCHEMAS[ESTATE_HOT_RECORDS] = SCHEMAS[ESTATE_RECORDS]
 
 
 def table_path(folder: str, name: str) -> str:
