@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrig.llm.texts import byte_slices, raw_texts, without
+from tallyrig.llm.texts import byte_slices, raw_texts, release_memory, without
 from tallyrig.session import stored
 
 WINDOW = 10
@@ -85,6 +85,7 @@ def build_index(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
                     [pa.array([part.column("row").to_pylist()]), pa.array([part.column("doc_id").to_pylist()], pa.list_(part.column("doc_id").type)), pa.array([sizes], pa.list_(pa.int64())),
                      pa.array([firsts], pa.list_(pa.int64())), pa.array([steps.tobytes()])],
                     ["rows", "doc_ids", "sizes", "firsts", "postings"])
+        release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
@@ -168,6 +169,7 @@ def search(index: DataFrame, wanted: Passages) -> DataFrame:
                      pa.array([[names[i] for i in sorted(set(x))] for x in items], pa.list_(pa.string())),
                      pa.array([[names[i] for i in sorted(set(x) - set(y))] for x, y in zip(near, items)], pa.list_(pa.string()))],
                     ["row", "doc_id", "n_words", "hit", "items", "near_items"])
+        release_memory()
 
     return index.mapInArrow(run, f"row long, doc_id {kind}, n_words long, hit array<long>, items array<string>, near_items array<string>")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,6 +39,14 @@ def n_chars(text: bytes) -> int:
     return len(text) if text.isascii() else len(text.translate(None, CONTINUATION))
 
 
+def release_memory() -> None:
+    """Gives memory back that a worker doesn't use while it waits for its next task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def per_text(
     docs: DataFrame,
     columns: Callable[[list[bytes]], dict[str, object]],
@@ -56,7 +65,7 @@ def per_text(
                 found = columns(raw_texts(part.column("text")))
                 arrays = [v if isinstance(v, pa.Array) else pa.array(v) for v in found.values()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *arrays], ["doc_id", *found])
-        pa.default_memory_pool().release_unused()  # an idle worker keeps no buffers
+        release_memory()
 
     chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = chosen.schema["doc_id"].dataType.simpleString()

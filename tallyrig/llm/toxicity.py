@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrig.llm.texts import byte_slices, per_text, raw_texts
+from tallyrig.llm.texts import byte_slices, per_text, raw_texts, release_memory
 from tallyrig.session import stored
 
 # letters of other alphabets that look like Latin ones, and digits and signs used for letters
@@ -249,7 +249,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7) -> Dat
             for part in byte_slices(named, str(place)):
                 rows = part.filter(pa.array(score(raw_texts(part.column(place)))["score"] < threshold))
                 yield rows.rename_columns(docs_columns)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     docs_columns = docs.columns
     return docs.mapInArrow(keep, docs.schema)
