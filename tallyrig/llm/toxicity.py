@@ -31,6 +31,7 @@ WORDS = re.compile(r"[^\W_]+")
 SUBSTITUTED = re.compile(r"[@$0-9]*[^\W\d_][^\W_@$]*[@$0-9][^\s]*|[@$0-9]+[^\W\d_][^\s]*")
 FOLD = str.maketrans(LOOKALIKES)
 UNDIGIT = str.maketrans(DIGITS)
+SLICE = 1 << 20  # bytes of text handled at once; folded texts and their words take many times as much
 SHORTEST, LONGEST = 4, 14
 
 
@@ -106,7 +107,7 @@ def _count_beginnings(batches):
     import pyarrow as pa
 
     for batch in batches:
-        for part in byte_slices(batch, "text"):  # counted slice by slice, so a worker stays small
+        for part in byte_slices(batch, "text", SLICE):  # counted slice by slice, so a worker stays small
             clean, toxic = Counter(), Counter()
             for label, text in zip(part.column("toxic").to_pylist(), raw_texts(part.column("text"))):
                 (toxic if label == 1 else clean).update(_beginnings(fold(text.decode())))
@@ -246,7 +247,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7) -> Dat
     def keep(batches):
         for batch in batches:
             named = batch.rename_columns([str(n) for n in range(batch.num_columns)])
-            for part in byte_slices(named, str(place)):
+            for part in byte_slices(named, str(place), SLICE):
                 rows = part.filter(pa.array(score(raw_texts(part.column(place)))["score"] < threshold))
                 yield rows.rename_columns(docs_columns)
         release_memory()
