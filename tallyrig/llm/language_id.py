@@ -8,7 +8,6 @@ see single words between boundary marks, which lets a worker score each distinct
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +20,16 @@ from tallyrig.llm.texts import per_text
 ORDER = 5
 DISCOUNT = 0.75
 REMEMBERED_WORDS = 500_000
-NOT_LETTERS = re.compile(r"[\W\d_]+")
 ASCII_LETTERS = bytes(c | 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _letters(word: str) -> list[str]:
+    """The runs of letters in a word, in lower case; numerals such as ½ or Ⅷ are not letters."""
+    word = word.lower()
+    return [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
+
+
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all words, each word between two spaces, and the word of every character."""
     text = "".join(f" {w} " for w in words)
@@ -167,7 +171,7 @@ class WordScores(dict):
             self.rows = self.rows[:0]
             new = list(dict.fromkeys(w for words in split for w in words))
         if new:
-            parts = [NOT_LETTERS.sub(" ", w.decode().lower()).split() for w in new]
+            parts = [_letters(w.decode()) for w in new]
             owner = np.repeat(np.arange(len(new)), [len(p) for p in parts])
             found = np.zeros((len(new), self.rows.shape[1]), np.float32)
             letters = [p for ps in parts for p in ps]
@@ -202,7 +206,8 @@ def fit(labelled: DataFrame, documents_per_language: int = 500) -> Models:
 
     The bound on documents per language keeps the models small at any corpus size. A fifth of
     the chosen documents is held back: it sets how sharply a lead in bits counts as certainty,
-    and per language the cross-entropy above which a prediction is rejected.
+    and per language the cross-entropy above which a prediction is rejected. Without any
+    labelled text that holds a letter, the models know no language. A repeated row counts again.
     """
     chosen = training_words(labelled, documents_per_language)
     fold = F.pmod(F.xxhash64(F.lit("held back"), F.col("doc_id").cast("string")), F.lit(5)) == 0
@@ -212,7 +217,7 @@ def fit(labelled: DataFrame, documents_per_language: int = 500) -> Models:
         .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).toPandas()
     )
     if counts.empty:
-        raise ValueError("no labelled text with letters to learn languages from")
+        return Models([], [], [], [], [])
     models = train(counts)
     scorer = per_text(
         chosen.where(fold), lambda texts: {"bits": [list(map(float, r)) for r in WordScores(models).text_bits(texts)]},
@@ -250,8 +255,13 @@ def predict(docs: DataFrame, models: Models) -> DataFrame:
 
     ``lang_pred`` is the language with the lowest cross-entropy per character, the first by name
     on a tie. A null text or one without letters is ``und`` with score 0. ``accepted`` is false
-    where even the best model finds the text unlikely: another language, or no language.
+    where even the best model finds the text unlikely: another language, or no language. Models
+    that know no language give ``und`` for every text. Repeated rows are predicted each, and an
+    empty table gives no rows.
     """
+    if not models.languages:
+        zero = F.lit(0.0)
+        return docs.select("doc_id", F.lit("und").alias("lang_pred"), zero.alias("score"), zero.alias("bits_per_char"), F.lit(False).alias("accepted"))
     import pickle
     import zlib
 
