@@ -58,10 +58,11 @@ class Attention:
             q, k, v, x = np.split(table.take(rows[at], axis=0), [WIDTH, 2 * WIDTH, 3 * WIDTH + 1], axis=2)
             attention = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
             attention += MASK
-            np.exp(attention, out=attention)
+            np.exp(np.minimum(attention, 30, out=attention), out=attention)
             mixed = attention @ v
             h[:at.size, :WIDTH] = (mixed[..., :-1] / mixed[..., -1:] + x).reshape(-1, WIDTH)
             logits = h[fresh] @ into
+            np.clip(logits, -80, 80, out=logits)  # keeps every exponential finite
             at = at.ravel()[fresh]
             chosen = logits[np.arange(len(at)), target[at]]
             np.exp(logits, out=logits)
@@ -105,7 +106,7 @@ def _gradients(w: dict[str, np.ndarray], rows: np.ndarray, target: np.ndarray) -
             "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv), "embed": embed}
 
 
-def _classes(ids: np.ndarray, rows: np.ndarray, n: np.ndarray, rng) -> np.ndarray:
+def _classes(n: np.ndarray, follows: np.ndarray, rng) -> np.ndarray:
     """A class for every row: the most frequent ones alone, the others by the tokens they follow."""
     alone = min(CLASSES // 2, len(n))
     order = np.argsort(-n, kind="stable")
@@ -113,10 +114,6 @@ def _classes(ids: np.ndarray, rows: np.ndarray, n: np.ndarray, rng) -> np.ndarra
     found[order[:alone]] = np.arange(alone)
     rest = order[alone:]
     if len(rest):
-        rank = np.full(len(n), alone)
-        rank[order[:alone]] = np.arange(alone)
-        follows = np.zeros((len(n), alone + 1))
-        np.add.at(follows, (rows[1:], rank[rows[:-1]]), 1)
         follows = np.sqrt(follows[rest] / np.maximum(follows[rest].sum(1, keepdims=True), 1))
         centres = follows[rng.choice(len(rest), min(CLASSES - alone, len(rest)), replace=False)]
         for _ in range(10):
@@ -128,29 +125,66 @@ def _classes(ids: np.ndarray, rows: np.ndarray, n: np.ndarray, rng) -> np.ndarra
     return found
 
 
-def train(ids: np.ndarray, vocabulary_size: int, steps: int = 1500, batch: int = 64, seed: int = 0) -> Attention:
-    """Learns from one stream of token ids in which every text ends with the end id."""
+def untrained(known: np.ndarray, n: np.ndarray, follows: np.ndarray, vocabulary_size: int, seed: int = 0) -> Attention:
+    """A model with random weights for the token ids ``known``, which occur ``n`` times.
+
+    ``follows`` has a row for each of them: how often it comes after each of the most frequent
+    tokens, and after any other.
+    """
     rng = np.random.default_rng(seed)
-    known, rows, n = np.unique(ids, return_inverse=True, return_counts=True)
-    rows, n = np.append(0, rows + 1), np.append(0, n)  # row 0 stands for all unseen tokens
+    n = np.append(0, n)  # row 0 stands for all unseen tokens
     place = np.zeros(vocabulary_size, np.int64)
     place[known] = np.arange(1, len(n))
-    row_class = _classes(ids, rows, n, rng)
+    row_class = _classes(n, np.vstack([np.zeros(follows.shape[1]), follows]), rng)
     classes = row_class[place]
     count = n[place] + 0.1  # unseen tokens share what is left of their class
     share = np.log(count / np.bincount(classes, count, CLASSES)[classes])
     scale = lambda *shape: (rng.standard_normal(shape) * 0.2).astype(np.float32)
-    w = {"embed": scale(len(n), WIDTH), "query": scale(WIDTH, WIDTH), "key": scale(WIDTH, WIDTH),
-         "value": scale(WIDTH, WIDTH), "out": scale(WIDTH, CLASSES), "bias": np.zeros(CLASSES, np.float32)}
+    return Attention(place, classes, share, {
+        "embed": scale(len(n), WIDTH), "query": scale(WIDTH, WIDTH), "key": scale(WIDTH, WIDTH),
+        "value": scale(WIDTH, WIDTH), "out": scale(WIDTH, CLASSES), "bias": np.zeros(CLASSES, np.float32)})
+
+
+@dataclass
+class Learned:
+    """Weights that several trainers reached from the same start, added up.
+
+    A token's numbers count as often as a trainer met the token, so trainers that never saw it
+    don't hold it back; all other weights count once for each trainer.
+    """
+
+    sums: dict[str, np.ndarray]
+    met: np.ndarray
+    trainers: int
+
+    def __add__(self, other: Learned) -> Learned:
+        return Learned({k: v + other.sums[k] for k, v in self.sums.items()}, self.met + other.met, self.trainers + other.trainers)
+
+    def mean(self, start: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        mean = {k: (v / self.trainers).astype(np.float32) for k, v in self.sums.items() if k != "embed"}
+        embed = self.sums["embed"] / np.maximum(self.met, 1)[:, None]
+        return mean | {"embed": np.where(self.met[:, None] > 0, embed, start["embed"]).astype(np.float32)}
+
+
+def learn(model: Attention, ids: np.ndarray, steps: range, of: int, batch: int = 64) -> Learned | None:
+    """Takes ``steps``, a part of ``of`` steps in all, over a stream of ids in which every text ends with the end id.
+
+    Each step learns from windows at random places. None if the stream is shorter than a window.
+    """
+    if len(ids) < WINDOW + 1:
+        return None
+    rng = np.random.default_rng([steps.start, len(ids)])
+    rows, target = model.place[ids], model.classes[ids]
+    w = {k: v.copy() for k, v in model.weights.items()}
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    target = row_class[rows]
-    if len(rows) > WINDOW + 1:
-        for t in range(1, steps + 1):
-            at = rng.integers(0, len(rows) - WINDOW, batch)[:, None] + np.arange(WINDOW)
-            rate = 0.02 * (1 - t / steps) + 0.001
-            for k, g in _gradients(w, rows[at], target[at + 1]).items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                w[k] -= rate * (mean[k] / (1 - 0.9**t)) / (np.sqrt(square[k] / (1 - 0.99**t)) + 1e-8)
-                np.clip(w[k], -4, 4, out=w[k])  # keeps every exponential finite
-    return Attention(place, classes, share, w)
+    met = np.zeros(len(w["embed"]))
+    for t, step in enumerate(steps, 1):
+        at = rng.integers(0, len(rows) - WINDOW, batch)[:, None] + np.arange(WINDOW)
+        rate = 0.02 * (1 - step / of) + 0.001
+        met += np.bincount(rows[at].ravel(), minlength=len(met))
+        for k, g in _gradients(w, rows[at], target[at + 1]).items():
+            mean[k] += 0.1 * (g - mean[k])
+            square[k] += 0.01 * (g * g - square[k])
+            w[k] -= rate * (mean[k] / (1 - 0.9**t)) / (np.sqrt(square[k] / (1 - 0.99**t)) + 1e-8)
+            np.clip(w[k], -4, 4, out=w[k])
+    return Learned({k: v * met[:, None] if k == "embed" else v.astype(np.float64) for k, v in w.items()}, met, 1)
