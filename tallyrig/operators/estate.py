@@ -64,3 +64,22 @@ def resales(properties: DataFrame) -> DataFrame:
     return paired.where("previous_sold_on is not null").select(
         "*", F.date_diff("sold_on", "previous_sold_on").alias("days_between"),
         F.try_divide(F.col("price").cast("double"), F.col("previous_price").cast("double")).alias("price_ratio"))
+
+
+def register(properties: DataFrame) -> DataFrame:
+    """One row for each home with its latest sale, however its address is spelled.
+
+    A home is a street, city and state without outer spaces and in capitals; records without a
+    street are left out. Copies of a sale are merged first, so one address that holds many records
+    never meets in one task. ``sales`` counts the different dates and prices of a home.
+    """
+    home = ("street", "city", "state")
+    latest = ("record_id", "zip", "beds", "baths", "sq__ft", "type", "latitude", "longitude")
+    tidy = {c: F.nullif(F.upper(F.trim(c)), F.lit("")) for c in home}
+    records = properties.withColumns(tidy).where("street is not null").withColumn("sold_on", _sold_on())
+    first = F.min(F.struct("record_id", *latest[1:])).alias("record")
+    sales = records.groupBy(*home, "sold_on", "price").agg(first)
+    last = F.max(F.struct("sold_on", -F.col("record.record_id"), "price", "record"))
+    homes = sales.groupBy(*home).agg(last.alias("last"), F.min("sold_on").alias("first_sold_on"), F.count(F.lit(1)).alias("sales"))
+    return homes.select(
+        "last.record.record_id", *home, *(f"last.record.{c}" for c in latest[1:]), "last.sold_on", "last.price", "first_sold_on", "sales")

@@ -74,3 +74,41 @@ def distances_to_city(properties: DataFrame) -> DataFrame:
 def _with_median(rows: DataFrame, found: DataFrame, name: str) -> DataFrame:
     found = broadcast_if_small(found.select(F.col("town").alias("of_town"), F.col("median").alias(name)))
     return rows.join(found, F.col("town").eqNullSafe(F.col("of_town"))).drop("of_town")
+
+
+def price_index(resales: DataFrame) -> DataFrame:
+    """``month``, ``base_month``, ``price_index`` and ``resales``: how prices moved between sales of the same homes.
+
+    Each month has a level, fitted by least squares so that differences of levels match the logarithms
+    of the price ratios. Levels compare only among months that resales link; the earliest of these
+    is their base with an index of 100. The driver receives one row for each pair of months.
+    """
+    month = lambda c: F.trunc(c, "month")
+    pairs = resales.where("price > 0 and previous_price > 0").groupBy(
+        month("previous_sold_on").alias("before"), month("sold_on").alias("after")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(F.log(F.col("price") / F.col("previous_price"))).alias("change")).toPandas()
+    schema = "month date, base_month date, price_index double, resales long"
+    months = sorted({*pairs["before"], *pairs["after"]})
+    place = {m: n for n, m in enumerate(months)}
+    before, after = (pairs[c].map(place).to_numpy(int) for c in ("before", "after"))
+    n, change = pairs["n"].to_numpy(float), pairs["change"].to_numpy(float)
+    products, targets = np.zeros((len(months), len(months))), np.zeros(len(months))
+    for row, column, sign in ((before, before, 1), (after, after, 1), (before, after, -1), (after, before, -1)):
+        np.add.at(products, (row, column), sign * n)
+    np.add.at(targets, after, change)
+    np.add.at(targets, before, -change)
+    base = np.arange(len(months))
+    while True:  # every month takes the earliest base that a link offers
+        linked = base.copy()
+        np.minimum.at(linked, before, base[after])
+        np.minimum.at(linked, after, base[before])
+        if (linked == base).all():
+            break
+        base = linked
+    levels = np.zeros(len(months))
+    for first in np.unique(base):
+        rest = np.flatnonzero(base == first)[1:]
+        levels[rest] = np.linalg.solve(products[np.ix_(rest, rest)], targets[rest])
+    count = np.bincount(before, n, len(months)) + np.bincount(after, np.where(before == after, 0, n), len(months))
+    rows = [(m, months[b], float(100 * np.exp(level)), int(k)) for m, b, level, k in zip(months, base, levels, count)]
+    return resales.sparkSession.createDataFrame(rows, schema)

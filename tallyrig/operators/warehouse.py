@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrig.operators.broadcast import broadcast_if_small
@@ -58,3 +58,24 @@ def items_bought_together(sales: DataFrame) -> DataFrame:
         found = found.join(broadcast_if_small(single.select(item, F.col("orders").alias(f"with_{item}"))), item)
     lift = F.col("orders").cast("double") * baskets.count() / (F.col("with_item_1").cast("double") * F.col("with_item_2"))
     return found.select("item_1", "item_2", "orders", lift.alias("lift"))
+
+
+def unshipped_units(sales: DataFrame) -> DataFrame:
+    """``day``, ``item_type``, ``open_records`` and ``open_units``: what was ordered but not yet shipped.
+
+    Every day from the first order to the last shipment has a row for each item type. ``sales`` are
+    typed records without copies; those without two real dates in order are left out.
+    """
+    dated = sales.select("item_type", "units_sold", *(F.try_to_date(F.trim(d), "M/d/yyyy").alias(d) for d in DATES))
+    dated = dated.where("ship_date >= order_date")
+    change = lambda date, sign: F.struct(F.col(date).alias("day"), F.lit(sign).alias("records"), (F.col("units_sold").cast("long") * sign).alias("units"))
+    changes = dated.select("item_type", F.inline(F.array(change("order_date", 1), change("ship_date", -1))))
+    daily = [F.sum("records").alias("records"), F.sum("units").alias("units")]
+    changes = stored(changes.groupBy("day", "item_type").agg(*daily), "open-orders")
+    first, last = changes.agg(F.min("day"), F.max("day")).first()
+    days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    none = F.lit(0).cast("long")
+    grid = changes.select("item_type").distinct().select(days.alias("day"), "item_type", none.alias("records"), none.alias("units"))
+    so_far = Window.partitionBy("item_type").orderBy("day")  # one row a day
+    return changes.unionByName(grid).groupBy("day", "item_type").agg(*daily).select(
+        "day", "item_type", F.sum("records").over(so_far).alias("open_records"), F.sum("units").over(so_far).alias("open_units"))

@@ -187,3 +187,31 @@ def neighbouring_words(text_lines: DataFrame, lookup: DataFrame) -> DataFrame:
 def kept_words(text_lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per kept token: ``word``; the stop list is removed token by token."""
     return drop_stop_words(token_rows(text_lines), lookup)
+
+
+def concordance(text_lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Where every kept word stands: ``word``, ``file_name``, ``count`` and its ``lines``, ascending.
+
+    Stop words go before the grouping, so the longest lists of lines are never built.
+    """
+    kept = drop_stop_words(token_rows(text_lines, "file_name", "line_no"), lookup)
+    return kept.groupBy("word", "file_name").agg(
+        F.count(F.lit(1)).alias("count"), F.sort_array(F.collect_set("line_no")).alias("lines"))
+
+
+def spelling_variants(text_lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Words one edit away from a more frequent word: ``word``, ``count``, ``suggestion``, ``suggestion_count``.
+
+    A word is written with a gap in place of each letter and between letters. Words one edit apart
+    share such a form, and all words that share one are one edit apart. So the most frequent word of
+    each form is enough, and a form has at most 27 words: one for each letter in the gap, and one for none.
+    """
+    words = word_totals(text_lines).where(F.col("word").rlike(r"^[a-z]+\z"))
+    forms = F.expr("""explode(concat(
+        transform(sequence(1, length(word)), n -> concat(left(word, n - 1), '*', substr(word, n + 1))),
+        transform(sequence(0, length(word)), n -> concat(left(word, n), '*', substr(word, n + 1)))))""")
+    best = F.min(F.struct((-F.col("count")).alias("rank"), "word")).over(Window.partitionBy("form"))
+    found = words.select("word", "count", forms.alias("form")).select("word", "count", best.alias("best"))
+    found = found.where(-F.col("best.rank") > F.col("count")).groupBy("word", "count").agg(F.min("best").alias("best"))
+    return drop_stop_words(found, lookup).select(
+        "word", "count", F.col("best.word").alias("suggestion"), (-F.col("best.rank")).alias("suggestion_count"))

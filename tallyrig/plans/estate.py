@@ -119,3 +119,8 @@ def property_price_model(spark: SparkSession, folder: str) -> DataFrame:
 def property_location_check(spark: SparkSession, folder: str) -> DataFrame:
     """How far each property lies from the centre of its city, to find wrong geocodes."""
     return valuation.distances_to_city(_typed(spark, folder))
+
+
+def property_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How prices moved from month to month, measured on homes sold more than once."""
+    return valuation.price_index(property_resales(spark, folder))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyrig.operators import estate, points, properties, sales, stopwords, warehouse, words
 from tallyrig.operators.radius import MAX_BROADCAST_PROPERTIES
 from tallyrig.plans import exports
-from tallyrig.session import build_session, scratch_path
+from tallyrig.session import build_session, scratch_path, stored
 from tallyrig.sources import files, sinks, tables
 
 
@@ -149,6 +150,67 @@ def property_neighbours_job(spark: SparkSession, landing: str, output: str | Non
     return spark.read.parquet(f"{output}/neighbours")
 
 
+def text_concordance_job(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
+    """Writes the concordance of all texts, sorted by word, and returns the written table.
+
+    A filter on ``word`` reads only the parts whose range of words holds it.
+    """
+    output = output or scratch_path(spark, "text-concordance")
+    lookup = stopwords.stop_lookup(tables.stop_lists(spark, landing))
+    found = words.concordance(tables.text_lines(spark, landing), lookup)
+    _write(found.orderBy("word", "file_name"), f"{output}/concordance")
+    return spark.read.parquet(f"{output}/concordance")
+
+
+def property_register_job(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
+    """Writes one row for each home with its latest sale; invalid records are set aside."""
+    output = output or scratch_path(spark, "property-register")
+    estate_typed_job(spark, landing, output)
+    _write(estate.register(spark.read.parquet(f"{output}/estate_typed")), f"{output}/register")
+    return spark.read.parquet(f"{output}/register")
+
+
+def file_reports_job(spark: SparkSession, delivered: str, output: str | None = None) -> DataFrame:
+    """Every report on words, points, sales and properties, straight from delivered files.
+
+    ``delivered`` holds the folders ``text``, ``stop_list`` and ``points`` with text files, and
+    ``sales`` and ``estate`` with CSV exports. Each report is written in full, next to what was
+    set aside. Returns the reports in one table (``report``, ``key``, ``count``, ``amount``); of the
+    two that list records, only the number of rows.
+    """
+    output = output or scratch_path(spark, "file-reports")
+    word_count_files_job(spark, f"{delivered}/text", f"{output}/text", f"{delivered}/stop_list")
+    point_sum_histogram_files_job(spark, f"{delivered}/points", f"{output}/points")
+    sales_csv_job(spark, f"{delivered}/sales", f"{output}/sales")
+    typed = spark.read.parquet(f"{output}/sales/sales_typed")
+    for report in (sales.sales_in_region, sales.sales_stats_by_country, sales.priority_sales_by_country):
+        _write(report(typed), f"{output}/sales/{report.__name__}")
+    raw = stored(files.landing_records(spark, f"{delivered}/estate", tables.ESTATE_CELLS), "estate-export")
+    _write(files.misshapen_records(spark, f"{delivered}/estate", tables.ESTATE_CELLS), f"{output}/estate/misshapen")
+    _write(estate.estate_rejects(raw), f"{output}/estate/quarantine")
+    _write(estate.estate_typed(raw), f"{output}/estate/estate_typed")
+    typed = spark.read.parquet(f"{output}/estate/estate_typed")
+    small = typed.count() <= MAX_BROADCAST_PROPERTIES
+    _write(properties.nearby_properties(typed, broadcast=small), f"{output}/estate/nearby_properties")
+    _write(properties.property_pair_counts(typed, broadcast=small), f"{output}/estate/property_pair_counts")
+
+    def rows(name: str, path: str, key: str = "null", count: str = "null", amount: str = "null") -> DataFrame:
+        return spark.read.parquet(f"{output}/{path}").selectExpr(
+            f"'{name}' as report", f"cast({key} as string) as key", f"cast({count} as bigint) as count", f"cast({amount} as decimal(38,8)) as amount")
+
+    counts = spark.read.parquet(f"{output}/estate/property_pair_counts").columns
+    return reduce(DataFrame.unionByName, [
+        rows("word_count", "text/word_count", "word", "count"),
+        rows("point_sum_histogram_valid", "points/point_sum_histogram", "point_sum", "count"),
+        rows("profit_by_region", "sales/profit_by_region", "region", amount="total_profit"),
+        rows("sales_stats_by_country", "sales/sales_stats_by_country", "country", "sales_count", "average_profit"),
+        rows("priority_sales_by_country", "sales/priority_sales_by_country", "country", "sales_count", "total_profit"),
+        rows("sales_in_region", "sales/sales_in_region", count="count(1)"),
+        rows("nearby_properties", "estate/nearby_properties", count="count(1)"),
+        *(rows("property_pair_counts", "estate/property_pair_counts", f"'{c}'", c) for c in counts),
+    ])
+
+
 def word_count_files_job(spark: SparkSession, text: str, output: str, stop_list: str) -> None:
     """Word counts, rarest first, of text files with a stop-list file."""
     _write(exports.word_count_from_files(spark, text, stop_list), f"{output}/word_count")
@@ -187,6 +249,9 @@ BATCH_JOBS = {
     "estate_report": estate_report_job,
     "property_neighbours": property_neighbours_job,
     "point_sum_histogram_files": point_sum_histogram_files_job,
+    "file_reports": file_reports_job,
+    "text_concordance": text_concordance_job,
+    "property_register": property_register_job,
     "sales_csv": sales_csv_job,
     "estate_csv": estate_csv_job,
 }

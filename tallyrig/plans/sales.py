@@ -136,3 +136,9 @@ def sales_amount_mismatches(spark, folder):
 def items_bought_together(spark, folder):
     """Product groups that are ordered together, and how much more often than by chance."""
     return warehouse.items_bought_together(_typed(spark, folder))
+
+
+def unshipped_units_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each product group ordered but not yet shipped on each day; copied records count once."""
+    raw = tables.sales_records(spark, folder).dropDuplicates(list(tables.SALES_CELLS))
+    return warehouse.unshipped_units(sales.sales_typed(raw))

@@ -105,3 +105,15 @@ def neighbouring_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words that follow each other, such as names and fixed phrases, and how much more often than by chance."""
     text, stop = _inputs(spark, folder)
     return words.neighbouring_words(text, stop)
+
+
+def text_concordance(spark: SparkSession, folder: str) -> DataFrame:
+    """For every kept word, the files and line numbers where it stands."""
+    text, stop = _inputs(spark, folder)
+    return words.concordance(text, stop)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that may be misspellings of a more frequent word one edit away."""
+    text, stop = _inputs(spark, folder)
+    return words.spelling_variants(text, stop)
