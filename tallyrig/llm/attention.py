@@ -181,10 +181,12 @@ def learn(model: Attention, ids: np.ndarray, steps: range, of: int, batch: int =
     for t, step in enumerate(steps, 1):
         at = rng.integers(0, len(rows) - WINDOW, batch)[:, None] + np.arange(WINDOW)
         rate = 0.02 * (1 - step / of) + 0.001
+        seen, near = np.unique(rows[at], return_inverse=True)  # only these tokens' numbers change
         met += np.bincount(rows[at].ravel(), minlength=len(met))
-        for k, g in _gradients(w, rows[at], target[at + 1]).items():
-            mean[k] += 0.1 * (g - mean[k])
-            square[k] += 0.01 * (g * g - square[k])
-            w[k] -= rate * (mean[k] / (1 - 0.9**t)) / (np.sqrt(square[k] / (1 - 0.99**t)) + 1e-8)
-            np.clip(w[k], -4, 4, out=w[k])
+        for k, g in _gradients(w | {"embed": w["embed"][seen]}, near.reshape(at.shape), target[at + 1]).items():
+            part = seen if k == "embed" else slice(None)
+            mean[k][part] += 0.1 * (g - mean[k][part])
+            square[k][part] += 0.01 * (g * g - square[k][part])
+            change = rate * (mean[k][part] / (1 - 0.9**t)) / (np.sqrt(square[k][part] / (1 - 0.99**t)) + 1e-8)
+            w[k][part] = np.clip(w[k][part] - change, -4, 4)
     return Learned({k: v * met[:, None] if k == "embed" else v.astype(np.float64) for k, v in w.items()}, met, 1)
