@@ -149,6 +149,12 @@ class Automaton:
     def hits(self, texts: list[bytes]) -> np.ndarray:
         """Per text, a bit for every rule that matches somewhere in it."""
         found = np.zeros(len(texts), np.int64)
+        text, _, rules = self.ends(texts)
+        np.bitwise_or.at(found, text, rules)
+        return found
+
+    def ends(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where matches end, in order: the text's number, the place of the last byte, a bit for every rule."""
         joined = b"\0".join(texts) + b"\0"  # a zero byte ends every match
         lanes = -(-len(joined) // LANE)
         codes = np.frombuffer(joined.ljust(lanes * LANE, b"\0"), np.uint8)
@@ -162,16 +168,20 @@ class Automaton:
             start[wrong] = end[wrong - 1]
             end[wrong], top[wrong] = self._run(np.ascontiguousarray(steps[:, wrong]), start[wrong])
         matched = np.flatnonzero(top >= self.first_match * self.width)
-        if len(matched):
-            ends = np.cumsum([len(t) + 1 for t in texts])
-            state = start[matched]
-            for step in range(LANE):
-                state = self.table[state + steps[step, matched]]
-                bits = self.rules[state // self.width]
-                some = np.flatnonzero(bits)
-                text = np.searchsorted(ends, matched[some] * LANE + step, side="right")
-                np.bitwise_or.at(found, np.minimum(text, len(texts) - 1), bits[some])
-        return found
+        places, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        state = start[matched]
+        for step in range(LANE if len(matched) else 0):
+            state = self.table[state + steps[step, matched]]
+            rules = self.rules[state // self.width]
+            some = np.flatnonzero(rules)
+            places.append(matched[some] * LANE + step)
+            found.append(rules[some])
+        place, rules = np.concatenate(places), np.concatenate(found)
+        order = np.argsort(place)
+        place = place[order]
+        begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        text = np.searchsorted(begins, place, side="right") - 1
+        return text, place - begins[text], rules[order]
 
     def _run(self, steps: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The state of each lane after all its bytes, and the highest state on the way."""

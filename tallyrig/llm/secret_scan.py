@@ -1,8 +1,9 @@
-"""Secrets in texts: one automaton finds which rules match a text, exact patterns then give the spans."""
+"""Secrets in texts: one automaton finds where any rule matches, exact patterns then give the spans there."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -24,7 +25,8 @@ class Rule:
     ``pattern`` finds candidates from left to right without overlap; those whose ``group`` is
     shorter than ``least`` are dropped. ``scan`` is what the automaton looks for: it must match
     in every text that holds such a secret, and is ``pattern`` unless a narrower or shorter one
-    is known. Counted repetitions multiply the automaton's states, so few rules use them.
+    is known. Counted repetitions multiply the automaton's states, so few rules use them. A secret
+    never holds a line break.
     """
 
     kind: str
@@ -61,19 +63,35 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     patterns = [re.compile(rule.pattern.encode()) for rule in rules]
 
     def columns(texts: list[bytes]) -> dict[str, list]:
-        found = []
-        for text, hit in zip(texts, automaton.hits(texts).tolist()):
-            spans = []
-            for n, rule in enumerate(rules):
-                if hit >> n & 1:
-                    spans += [(m.start(), n, m.end()) for m in patterns[n].finditer(text)
-                              if m.end(rule.group) - m.start(rule.group) >= rule.least]
-            found.append([{"kind": rules[n].kind, "start": start, "end": end} for start, n, end in _characters(text, sorted(spans))])
+        spans = [[] for _ in texts]
+        for number, start, end, rules_found in _lines(texts, automaton):
+            for n, pattern in enumerate(patterns):
+                if rules_found >> n & 1:
+                    spans[number] += [(m.start(), n, m.end()) for m in pattern.finditer(texts[number], start, end)
+                                      if m.end(rules[n].group) - m.start(rules[n].group) >= rules[n].least]
+        found = [[{"kind": rules[n].kind, "start": start, "end": end} for start, n, end in _characters(text, sorted(own))]
+                 for text, own in zip(texts, spans)]
         return {"spans": pa.array(found, pa.list_(SPAN))}
 
     return per_text(docs, columns, "spans array<struct<kind: string, start: long, end: long>>")
 
 
+def _lines(texts: list[bytes], automaton: Automaton) -> Iterator[tuple[int, int, int, int]]:
+    """The lines in which matches end: number of the text, start and end of the line, a bit for every rule."""
+    number, start, end, rules = -1, 0, 0, 0
+    for text, place, found in zip(*(column.tolist() for column in automaton.ends(texts))):
+        if text != number or place >= end:
+            if rules:
+                yield number, start, end, rules
+            number, rules = text, 0
+            start = texts[text].rfind(b"\n", 0, place) + 1
+            end = texts[text].find(b"\n", place)
+            end = len(texts[text]) if end < 0 else end
+        rules |= found
+    if rules:
+        yield number, start, end, rules
+
+
 def _characters(text: bytes, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Byte offsets as character offsets; secrets are ASCII, so only what precedes them counts."""
     if text.isascii():

@@ -7,7 +7,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 
 from tallyrig.llm.texts import per_text
-from tallyrig.llm.tokens import pieces, read_vocabulary, splits_at_spaces, word_ids
+from tallyrig.llm.tokens import REMEMBERED_WORDS, pieces, read_vocabulary, splits_at_spaces, spaced_words
 
 
 @lru_cache(maxsize=2)
@@ -24,9 +24,22 @@ def _sentencepiece(model: bytes):
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
+@lru_cache(maxsize=2)
+def _lengths(vocabulary: str) -> dict[bytes, int]:
+    """The worker's lengths of words that it has encoded; kept between tasks."""
+    return {}
+
+
 def _by_words(vocabulary: str, texts: list[bytes]) -> list[int]:
-    ids = word_ids(vocabulary)
-    return [len(ids.of(text)) // 4 for text in texts]
+    """Encodes the words that are new to the worker as one batch and adds up the lengths of all words."""
+    lengths = _lengths(vocabulary)
+    words = set().union(*map(spaced_words, texts))
+    if len(lengths) + len(words) > REMEMBERED_WORDS:
+        lengths.clear()
+    new = [word for word in words if word not in lengths]
+    encoded = _tokenizer(vocabulary).encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+    lengths.update(zip(new, map(len, encoded)))
+    return [sum(map(lengths.__getitem__, spaced_words(text))) for text in texts]
 
 
 def _by_texts(vocabulary: str, texts: list[bytes]) -> list[int]:

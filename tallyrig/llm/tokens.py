@@ -17,6 +17,13 @@ import numpy as np
 REMEMBERED_WORDS = 300_000
 
 
+def spaced_words(text: bytes) -> list[bytes]:
+    """The words of a text as such a vocabulary tells them apart."""
+    if b"<|" not in text:  # special strings count as written; everything else is lower-cased anyway
+        text = text.lower()
+    return text.split()
+
+
 class WordIds(dict):
     """Word -> its token ids as little-endian 32-bit integers, encoded on first sight."""
 
@@ -41,9 +48,7 @@ class WordIds(dict):
 
     def by_word(self, text: bytes) -> list[bytes]:
         """The ids of each word of a text, four bytes each."""
-        if b"<|" not in text:  # special strings count as written; everything else is lower-cased anyway
-            text = text.lower()
-        return list(map(self.__getitem__, text.split()))
+        return list(map(self.__getitem__, spaced_words(text)))
 
     def of(self, text: bytes) -> bytes:
         """The ids of a whole text, four bytes each."""
