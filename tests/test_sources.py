@@ -102,6 +102,28 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         files.landing_records(spark, str(tmp_path), (*columns, "note"))
 
 
+def test_only_files_with_open_quotes_are_read_whole(spark, tmp_path):
+    folder = tmp_path / "new exports"
+    folder.mkdir()
+    rows = [f'{n},"a ""quoted"" name, no {n}",{n % 7}' for n in range(4000)]  # made-up records
+    (folder / "large.csv").write_text("\r\n".join(["id,name,size", *rows]) + "\r\n")
+    (folder / "broken line.csv").write_text('id,name,size\n5000,"two\nlines",1\n5001,"ends ""\n",2\n')
+    (folder / "stray.csv").write_text('id,name,size\n6000,5" pipe,"first\nsecond"\n')
+    (folder / "blank.csv").write_text("\n\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000b")
+    try:
+        found = files.landing_records(spark, str(folder), ("id", "name", "size"))
+        tasks = found.where("file_name = 'large.csv'").select(F.spark_partition_id().alias("task")).distinct().count()
+        rows = {r.id: (r.name, r.size) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 3
+    assert len(rows) == 4003 and all(rows[str(n)] == (f'a "quoted" name, no {n}', str(n % 7)) for n in range(4000))
+    assert rows["5000"] == ("two\nlines", "1") and rows["5001"] == ('ends "\n', "2")
+    assert rows["6000"] == ('5" pipe', "first\nsecond")
+
+
 def test_reports_run_as_jobs_from_files(spark, tmp_path):
     from tallyrig.plans import jobs
     # made-up inputs
