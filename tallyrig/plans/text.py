@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrig.operators import sketches, stopwords, words
+from tallyrig.operators import similarity, sketches, stopwords, words
 from tallyrig.session import scratch_path, stored
 from tallyrig.sources import sinks, tables
 
@@ -117,3 +117,9 @@ def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Words that may be misspellings of a more frequent word one edit away."""
     text, stop = _inputs(spark, folder)
     return words.spelling_variants(text, stop)
+
+
+def similar_works(spark: SparkSession, folder: str) -> DataFrame:
+    """For each text work, the other work whose vocabulary is most like its own."""
+    text, stop = _inputs(spark, folder)
+    return similarity.similar_works(stored(words.word_counts_by(text, stop, "work_id"), "work-words"))
