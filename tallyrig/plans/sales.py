@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyrig.operators import records, sales, warehouse
+from tallyrig.operators import demand, records, sales, warehouse
+from tallyrig.session import stored
 from tallyrig.sources import tables
 
 
@@ -142,3 +146,15 @@ def unshipped_units_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Units of each product group ordered but not yet shipped on each day; copied records count once."""
     raw = tables.sales_records(spark, folder).dropDuplicates(list(tables.SALES_CELLS))
     return warehouse.unshipped_units(sales.sales_typed(raw))
+
+
+def sales_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that each country will order of each product group in the next three months.
+
+    Learned from clean sales: one spelling per country, copied records once.
+    """
+    raw = tables.sales_records(spark, folder)
+    since, until = raw.agg(F.min("loaded_at").cast("date"), F.max("loaded_at").cast("date")).first()
+    clean = warehouse.clean_sales(stored(sales.sales_typed(raw), "typed-sales"))
+    today = date.today()  # an empty table has no days of delivery, and no sales to learn from
+    return demand.demand_forecast(clean, since or today, until or today)
