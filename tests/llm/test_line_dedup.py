@@ -51,6 +51,16 @@ def test_near_copies_within_a_crowded_template(spark, template, common):
     assert len(kept_by_all_pairs(lines)) == 200
 
 
+def test_near_copies_whose_every_part_stands_in_shorter_lines(spark):
+    r = random.Random(5)
+    whole = made_up(r, 260)
+    parts = [whole] + [whole[at:at + 60] for at in range(0, 250, 50)]
+    lines = [part + made_up(r, 3) for part in parts for _ in range(40)]
+    wanted = kept_by_all_pairs(lines)
+    assert len(wanted) == len(parts)
+    assert wanted <= kept(spark, lines) and len(kept(spark, lines) - wanted) <= 0.02 * (len(lines) - len(wanted))
+
+
 def test_short_lines_that_differ_at_the_start(spark):
     r = random.Random(2)
     lines = [f"{mark}) {body}" for body in (made_up(r, r.choice([14, 20, 40])) for _ in range(60)) for mark in "abcd"]
