@@ -94,3 +94,25 @@ def test_a_very_long_line(spark):
     line = made_up(r, 150_000)
     docs = spark.createDataFrame([(1, line), (2, line[:70_000] + "other" + line[70_000:]), (3, line[:100_000])], "doc_id long, text string")
     assert {r.doc_id for r in line_dedup.drop_repeated_lines(docs).collect() if r.text} == {1, 3}
+
+
+def test_edited_copies_of_one_line_are_linked_without_pairing_them_all(spark, monkeypatch):
+    r = random.Random(6)
+    whole = made_up(r, 200)
+    lines = [whole[:at] + made_up(r, 1) + whole[at + 1:] for at in range(200) for _ in range(2)]
+    label, links = line_dedup.component_labels, []
+    monkeypatch.setattr(line_dedup, "component_labels", lambda edges: links.append(edges.count()) or label(edges))
+    assert kept(spark, lines) == {0}
+    assert sum(links) <= 8 * len(lines)
+
+
+def test_rarest_shingles_connect_what_all_pairs_connect(spark):
+    r = random.Random(7)
+    template, lines = made_up(r, 160), []
+    for _ in range(60):
+        start = r.choice([0, 0, 8, 20])
+        base = template[start:] + made_up(r, r.choice([0, 15, 60]))
+        lines += [base + made_up(r, r.choice([1, 6, 12])) for _ in range(3)]
+    texts = spark.createDataFrame([(n, line, n, len(shingles(line))) for n, line in enumerate(lines)], "id long, line string, part long, size int")
+    labels = line_dedup.component_labels(line_dedup._similar(line_dedup._crowded_pairs(texts).distinct(), texts)).collect()
+    assert set(range(len(lines))) - {x.node for x in labels if x.node != x.component} == kept_by_all_pairs(lines)
