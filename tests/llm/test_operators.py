@@ -325,3 +325,11 @@ def test_averaged_trainers_learn_a_pattern(spark, monkeypatch):
     score = lambda text: model.log_probabilities(encode(text), np.array([0])).mean()
     assert score(" ".join(order * 4)) > -0.5
     assert score(" ".join(order[::-1] * 4)) < -3
+
+
+def test_language_model_learns_from_every_training_text(spark):
+    texts = [f"text number {n}" for n in range(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    vocabulary = read_vocabulary(VOCABULARY)
+    ids = [bytes(r.ids) for r in lm_scoring._token_streams(docs, vocabulary).collect()]
+    assert sorted(ids) == sorted(word_ids(vocabulary).of(t.encode()) + lm_scoring.END_IDS for t in texts)
