@@ -333,3 +333,21 @@ def test_language_model_learns_from_every_training_text(spark):
     vocabulary = read_vocabulary(VOCABULARY)
     ids = [bytes(r.ids) for r in lm_scoring._token_streams(docs, vocabulary).collect()]
     assert sorted(ids) == sorted(word_ids(vocabulary).of(t.encode()) + lm_scoring.END_IDS for t in texts)
+
+
+def test_words_with_marks_and_accents_have_the_library_ids():
+    encode = word_ids(read_vocabulary(VOCABULARY))
+    for text in ("été, naïve!! ÿ$$$ ß.", "a' it's. it'' s'", "x<|endoftext|> <|endoftext|>. y|>", "2×. 3÷, é7; É! …, ”.", "$$$ ...", "ö́."):
+        expected = encode.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode.of(text.encode()), "<u4").tolist() == expected
+    assert "naïve!!".encode() not in encode  # only its parts take up memory
+
+
+def test_packing_holds_few_texts_at_once(spark, monkeypatch):
+    name, rows = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    write = packing.stored
+    monkeypatch.setattr(packing, "stored", lambda df, label: rows.append(int(spark.conf.get(name))) or write(df, label))
+    before = spark.conf.get(name)
+    docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string")
+    assert packing.pack(docs, VOCABULARY).count() == 2
+    assert max(rows) <= 1000 and spark.conf.get(name) == before
