@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from tallyrig.operators import properties
 from tallyrig.plans import jobs
 from tallyrig.sources import tables
 
@@ -46,3 +47,24 @@ def test_neighbours_with_a_hot_spot(spark, tmp_path):
     counts = spark.read.parquet(str(tmp_path / "out/counts")).first()
     assert counts.row_count == len(homes) and counts.nearby_pair_count == sum(map(len, near.values()))
     assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 1
+
+
+def test_a_spot_with_many_streets_is_one_row(spark, monkeypatch):
+    """Rows are copied into neighbouring cells before the join, so there must be few of them."""
+    rows = [(n, f"{n} ST", 38.5, -121.5, 100) for n in range(40)] + [(40, "ELM", 38.51, -121.5, 100)]
+    homes = spark.createDataFrame(rows, "record_id long, street string, latitude double, longitude double, price int")
+    joined, join = [], properties.radius_pairs
+    monkeypatch.setattr(properties, "radius_pairs", lambda left, *a, **k: joined.append((k["street"] if "street" in k else "", left.count())) or join(left, *a, **k))
+    counts = properties.property_pair_counts(homes, broadcast=False).first()
+    assert counts.nearby_pair_count == 41 * 40
+    assert dict(joined)[None] == 2
+
+
+def test_records_are_dealt_out_once_for_all_answers(spark):
+    rows = [(1, "ELM", 38.5, -121.5, 100), (2, "OAK", 38.5, -121.5, 200), (3, None, 38.5, -121.5, 300)]
+    homes = spark.createDataFrame(rows, "record_id long, street string, latitude double, longitude double, price int")
+    found = properties.neighbours(homes, broadcast=False)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, 200.0, 0.0, 2, 0.0, 1, 2), (2, 1, 100.0, 0.0, 1, 0.0, 1, 2), (3, 0, None, None, None, None, 3, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "record_id" in line]
