@@ -343,6 +343,20 @@ def test_words_with_marks_and_accents_have_the_library_ids():
     assert "naïve!!".encode() not in encode  # only its parts take up memory
 
 
+@pytest.mark.parametrize("module, run", [
+    (toxicity, lambda docs: toxicity.drop_toxic(docs, toxicity.Lexicon({"blorgface": 9.0}))),
+    (simhash, simhash.drop_near_duplicates),
+])
+def test_text_filters_hold_few_texts_at_once(spark, monkeypatch, module, run):
+    name, rows = "spark.sql.execution.arrow.maxRecordsPerBatch", {}
+    write = module.stored
+    monkeypatch.setattr(module, "stored", lambda df, label: rows.update({label: int(spark.conf.get(name))}) or write(df, label))
+    before = spark.conf.get(name)
+    docs = spark.createDataFrame([(1, "one text"), (2, None), (2, None)], "doc_id long, text string")
+    assert {r.doc_id for r in run(docs).collect()} == {1, 2}
+    assert min(rows.values()) <= 1000 and spark.conf.get(name) == before
+
+
 def test_packing_holds_few_texts_at_once(spark, monkeypatch):
     name, rows = "spark.sql.execution.arrow.maxRecordsPerBatch", []
     write = packing.stored
